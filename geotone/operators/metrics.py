@@ -82,7 +82,7 @@ def daily_tone_rolling(log: DataFrame, days: int = 7) -> DataFrame:
     return per_day.select(
         "country_code", "day",
         F.sum("n").over(w).alias(f"n_{days}d"),
-        (F.sum("sum_tone").over(w) / F.sum("n_tone").over(w)).alias(f"avg_tone_{days}d"))
+        F.try_divide(F.sum("sum_tone").over(w), F.sum("n_tone").over(w)).alias(f"avg_tone_{days}d"))
 
 
 def summary_rollup(log: DataFrame) -> DataFrame:

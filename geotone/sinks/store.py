@@ -40,55 +40,84 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 class SnapshotTable:
-    """A table stored as numbered, immutable versions ``v000001``, ``v000002``..."""
+    """A table stored as numbered, immutable versions ``v000001-<attempt>``...
+
+    Each write attempt has its own folder; only attempts whose write completed
+    count, so a failed attempt is ignored and never needs cleaning up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None,
                  partition_by: str | None = None):
         self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by
 
-    def versions(self) -> list[int]:
+    def _committed_folders(self) -> dict[int, str]:
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out: dict[int, str] = {}
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and committed(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[1:]))
-        return sorted(out)
+            number = name[1:].split("-", 1)[0]
+            if name.startswith("v") and number.isdigit() and committed(self.spark, f"{self.path}/{name}"):
+                v = int(number)
+                out[v] = min(out.get(v, name), name)
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed_folders())
 
     def exists(self) -> bool:
         return bool(self.versions())
 
     def version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:06d}"
+        return f"{self.path}/{self._committed_folders()[v]}"
 
     def read(self) -> DataFrame:
         vs = self.versions()
         if not vs:
             raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.read_version(vs[-1])
+
+    def read_version(self, v: int) -> DataFrame:
         reader = self.spark.read
         if self.schema:
             extra = f", {self.partition_by} string" if self.partition_by else ""
             reader = reader.schema(self.schema + extra)
-        df = reader.parquet(self.version_path(vs[-1]))
+        df = reader.parquet(self.version_path(v))
         return df.drop(self.partition_by) if self.partition_by else df
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return that version read back."""
-        vs = self.versions()
-        path = self.version_path((vs[-1] if vs else 0) + 1)
+    def read_all(self) -> DataFrame:
+        """Every committed version together, for append-style tables."""
+        folders = self._committed_folders()
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return reader.parquet(*[f"{self.path}/{name}" for _, name in sorted(folders.items())])
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as a new version and return it read back.
+
+        ``version`` pins the number (a streaming batch writes the version of
+        its batch id); when that version is already committed, nothing is
+        written, which makes a replayed batch harmless.
+        """
+        if version is None:
+            vs = self.versions()
+            version = (vs[-1] if vs else 0) + 1
+        elif version in self.versions():
+            return self.read_version(version)
+        path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         if self.partition_by == "added_month":
             df = df.withColumn("added_month", F.date_format("added_at", "yyyy-MM"))
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(path)
-        return self.read()
+        return self.read_version(version)
 
-    def write_empty(self) -> DataFrame:
+    def write_empty(self, version: int | None = None) -> DataFrame:
         """A new empty version: how a table is created or dropped."""
-        return self.write(self.spark.createDataFrame([], self.schema))
+        return self.write(self.spark.createDataFrame([], self.schema), version)
 
 
 class Store:
