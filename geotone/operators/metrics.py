@@ -154,3 +154,21 @@ def ewma_tone_baseline(log: DataFrame, alpha: float = 0.1) -> DataFrame:
 
     return per_day.groupBy("country_code").applyInPandas(
         run, "country_code string, day date, day_tone double, ewma double")
+
+
+def reputable_share_daily(log: DataFrame) -> DataFrame:
+    """Per country and date: events, events whose URL is whitelisted, and their share."""
+    from geotone.functions.text import flag_reputable
+    flagged = log.select("country_code", calendar_day(F.col("added_at")).alias("day"),
+                         flag_reputable(F.col("source_url")).alias("rep"))
+    return (flagged.groupBy("country_code", "day")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("rep").cast("long").alias("reputable_events"))
+            .withColumn("share", F.col("reputable_events") / F.col("events")))
+
+
+def tone_goldstein_correlation(log: DataFrame) -> DataFrame:
+    """Per country: rows with both scores and the Pearson correlation of tone and
+    Goldstein score (NULL below two rows or without spread)."""
+    both = log.where(F.col("tone").isNotNull() & F.col("goldstein").isNotNull())
+    return (both.groupBy("country_code")
+            .agg(F.count(F.lit(1)).alias("n"), F.corr("tone", "goldstein").alias("correlation")))

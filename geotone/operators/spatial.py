@@ -217,8 +217,13 @@ def classify_points(points: DataFrame, index: DataFrame, broadcast: bool = True,
 
 
 def locate_events(classified: DataFrame) -> DataFrame:
-    """One row per (record, strictly containing valid-coded shape)."""
-    return (classified.select("*", F.explode("hits").alias("hit"))
+    """One row per (record, strictly containing valid-coded shape).
+
+    ``explode_outer`` plus a NULL filter, because a plain ``explode`` makes the
+    optimizer add a ``size(hits) > 0`` filter that evaluates the spatial test
+    a second time.
+    """
+    return (classified.select("*", F.explode_outer("hits").alias("hit")).where(F.col("hit").isNotNull())
             .select("*", F.col("hit.shape_id").alias("shape_id"),
                     F.col("hit.country_code").alias("country_code"))
             .drop("hit", "hits"))

@@ -13,7 +13,7 @@ from geotone.operators.merge import located_arrivals
 from geotone.operators.records import complete_filter, conflict_filter, feed_records, typed_records
 from geotone.sources.archives import quarantine_bad_archives, scan_event_archives, unpack_archives
 from geotone.sources.boundaries import parse_shapes
-from geotone.sources.tables import read_table, require_rows
+from geotone.sources.tables import read_table, require_rows, table_path
 
 
 @dataclass
@@ -49,11 +49,21 @@ def scan_feed(spark: SparkSession, root: str, names: DataFrame | None = None,
                     arch.select("file_name"))
 
 
+_INDEXES: dict[tuple, tuple[DataFrame, bool]] = {}
+
+
 def shape_index(spark: SparkSession, root: str, cell_deg: float = spatial.DEFAULT_CELL_DEG):
-    """Cell index of every parsed shape; stops the run if no code is valid."""
-    shapes = parse_shapes(read_table(spark, root, "country_shapes"))
-    require_rows(shapes.where("valid"), "country shape with a valid two-letter code")
-    return spatial.prepare_index(shapes, cell_deg)
+    """Cell index of every parsed shape; stops the run if no code is valid.
+
+    The boundary table is fixed, so one persisted index per table and cell size
+    is shared by the jobs of a session.
+    """
+    key = (spark.sparkContext.applicationId, table_path(root, "country_shapes"), float(cell_deg))
+    if key not in _INDEXES:
+        shapes = parse_shapes(read_table(spark, root, "country_shapes"))
+        require_rows(shapes.where("valid"), "country shape with a valid two-letter code")
+        _INDEXES[key] = spatial.prepare_index(shapes, cell_deg)
+    return _INDEXES[key]
 
 
 def classified_records(records: DataFrame, index: DataFrame, broadcast: bool,
@@ -68,8 +78,13 @@ def classified_records(records: DataFrame, index: DataFrame, broadcast: bool,
 
 
 def located_records(classified: DataFrame) -> DataFrame:
-    """One row per (kept record, containing valid shape)."""
-    return spatial.locate_events(classified.where("kept"))
+    """One row per (kept record, containing valid shape).
+
+    Records that are not kept carry no coordinates into the spatial test, so
+    their ``hits`` are empty; filtering on ``kept`` here would only make the
+    optimizer push that predicate into the scan and parse every record twice.
+    """
+    return spatial.locate_events(classified)
 
 
 def incoming_rows(classified: DataFrame) -> DataFrame:

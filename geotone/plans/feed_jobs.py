@@ -97,7 +97,10 @@ def country_code_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def unlocated_events_report(spark: SparkSession, root: str) -> DataFrame:
     """Why clean events found no country: on an edge, in a badly coded shape, or outside."""
-    c = _classified(spark, root).where(F.col("kept") & (F.size("hits") == 0))
+    # One CASE expression (not a conjunction), so the optimizer cannot push the
+    # ``kept`` half into the scan and parse every record twice.
+    unlocated = F.coalesce(F.when(F.col("kept"), F.size("hits") == 0), F.lit(False))
+    c = _classified(spark, root).where(unlocated)
     reason = (F.when(F.col("on_valid_edge"), "edge").when(F.col("in_invalid_shape"), "invalid_code")
               .otherwise("outside"))
     return c.groupBy("feed_country", reason.alias("reason")).agg(F.count(F.lit(1)).alias("events"))

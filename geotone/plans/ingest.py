@@ -84,7 +84,8 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
     report["bad_archives_at"] = store.write_rows(scan.bad_archives, "quarantine", "archives")
     report["bad_lines_at"] = store.write_rows(quarantine_bad_lines(scan.records, keep_text=True),
                                               "quarantine", "lines")
-    incoming, offered = observed(incoming_rows(classified_records(scan.records, index, broadcast)), "offered")
+    located, offered = observed(incoming_rows(classified_records(scan.records, index, broadcast)), "offered")
+    incoming = store.stage(located, "incoming")
     if stored is None:
         stored = spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(LOG_COLUMNS, ["bigint", "timestamp_ntz", "string", "int", "double",

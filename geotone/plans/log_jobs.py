@@ -177,3 +177,11 @@ def refresh_map_layer_values(spark: SparkSession, root: str) -> DataFrame:
 def map_layer_changes(spark: SparkSession, root: str) -> DataFrame:
     layer = read_table(spark, root, "map_layer")
     return _layer_changes(layer, refreshed_layer(layer, trailing_tone(spark, root)))
+
+
+def reputable_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.reputable_share_daily(_log(spark, root, ["country_code", "added_at", "source_url"]))
+
+
+def tone_goldstein_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.tone_goldstein_correlation(_log(spark, root, ["country_code", "tone", "goldstein"]))

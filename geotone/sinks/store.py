@@ -135,6 +135,17 @@ class Store:
     def read_log(self) -> DataFrame:
         return self.log.read().select(*LOG_COLUMNS, "arrival")
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result once and read it back.
+
+        Later steps read the written rows instead of recomputing them, and the
+        lineage is cut: a lost executor re-reads files rather than redoing the
+        unzip and the spatial test.
+        """
+        path = f"{self.root}/staging/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def write_rows(self, df: DataFrame, *parts: str) -> str:
         """Write rows to a new folder ``<root>/<parts...>/<unique id>``; returns it."""
         path = "/".join([self.root, *parts, uuid.uuid4().hex[:12]])
