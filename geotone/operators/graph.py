@@ -17,10 +17,14 @@ MAX_ROUNDS = 1000
 
 def coverage_links(log: DataFrame) -> DataFrame:
     """Undirected country links ``a, b`` (both directions), one per pair."""
-    pairs = log.where(F.col("source_url").isNotNull()).select("source_url", "country_code").distinct()
-    hubs = pairs.groupBy("source_url").agg(F.min("country_code").alias("hub"))
-    star = (pairs.join(hubs, "source_url").where(F.col("country_code") != F.col("hub"))
-            .select(F.col("hub").alias("a"), F.col("country_code").alias("b")).distinct())
+    # A URL's country set is bounded by the country list (the boundary table),
+    # so collecting it per URL is bounded whatever the URL's event count.
+    per_url = (log.where(F.col("source_url").isNotNull()).groupBy("source_url")
+               .agg(F.array_sort(F.collect_set("country_code")).alias("cs"))
+               .where(F.size("cs") > 1))
+    star = (per_url.select(F.col("cs")[0].alias("a"),
+                           F.explode(F.slice("cs", 2, F.size("cs") - 1)).alias("b"))
+            .distinct())
     return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 

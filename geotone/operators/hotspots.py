@@ -38,7 +38,9 @@ def event_hotspots(points: DataFrame, k: int = DEFAULT_K, rounds: int = DEFAULT_
     ``points`` has ``country_code, lon, lat``. Clusters that end up empty are
     dropped.
     """
-    points = points.select("country_code", "lon", "lat")
+    # Every round rescans the points: checkpoint them once so rounds read
+    # files instead of recomputing the points' lineage.
+    points = points.select("country_code", "lon", "lat").checkpoint()
     boxes = points.groupBy("country_code").agg(
         F.min("lon").alias("x0"), F.max("lon").alias("x1"),
         F.min("lat").alias("y0"), F.max("lat").alias("y1"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
+
 LOG_COLUMNS = ["event_id", "added_at", "country_code", "root_code", "tone", "goldstein",
                "num_sources", "num_articles", "source_url"]
 FIXED_COLUMNS = ["added_at", "country_code", "root_code", "tone", "goldstein", "source_url"]
@@ -51,13 +53,24 @@ def located_arrivals(located: DataFrame) -> DataFrame:
     return located.select(*LOG_COLUMNS, feed_arrival().alias("arrival"))
 
 
-def merge_events(rows: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """One row per ``event_id`` by the first-arrival / maximum-count rule."""
+def _max_count(c: str, strict_nulls: bool) -> Column:
+    if strict_nulls:
+        # A NULL on any arrival makes the merged count NULL.
+        return F.when(F.count(c) == F.count(F.lit(1)), F.max(c))
+    return F.max(c)
+
+
+def merge_events(rows: DataFrame, keep_arrival: bool = False, strict_nulls: bool = False) -> DataFrame:
+    """One row per ``event_id`` by the first-arrival / maximum-count rule.
+
+    Counts skip NULLs; ``strict_nulls=True`` instead makes a count NULL as
+    soon as one arrival lacks it.
+    """
     first = F.min_by(F.struct(*FIXED_COLUMNS, F.col("arrival")), F.col("arrival"))
     merged = rows.groupBy("event_id").agg(
         first.alias("first"),
-        F.max("num_sources").alias("num_sources"),
-        F.max("num_articles").alias("num_articles"))
+        _max_count("num_sources", strict_nulls).alias("num_sources"),
+        _max_count("num_articles", strict_nulls).alias("num_articles"))
     cols = [F.col("event_id")] + [F.col("first." + c).alias(c) for c in FIXED_COLUMNS[:5]] + [
         "num_sources", "num_articles", F.col("first.source_url").alias("source_url")]
     if keep_arrival:
@@ -71,7 +84,7 @@ def merge_duplicate_events(located: DataFrame) -> DataFrame:
 
 
 def upsert_events(stored: DataFrame, incoming: DataFrame, keep_arrival: bool = False,
-                  max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+                  max_broadcast_ids: int = MAX_BROADCAST_IDS, strict_nulls: bool = False) -> DataFrame:
     """Insert new ids and merge known ones; stored ids not touched pass through.
 
     ``stored`` is a log (with or without arrival keys); ``incoming`` has log
@@ -80,11 +93,9 @@ def upsert_events(stored: DataFrame, incoming: DataFrame, keep_arrival: bool = F
     map-side instead of being shuffled.
     """
     stored = with_stored_arrival(stored)
-    touched = incoming.select("event_id").distinct()
-    small = touched.count() <= max_broadcast_ids
-    ids = F.broadcast(touched) if small else touched
+    ids = bounded_broadcast(incoming.select("event_id").distinct(), max_broadcast_ids)
     untouched = stored.join(ids, "event_id", "left_anti")
     regrouped = merge_events(stored.join(ids, "event_id", "left_semi").unionByName(incoming),
-                             keep_arrival=True)
+                             keep_arrival=True, strict_nulls=strict_nulls)
     out = untouched.unionByName(regrouped)
     return out if keep_arrival else out.select(*LOG_COLUMNS)

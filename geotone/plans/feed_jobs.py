@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
 from geotone.functions.times import parse_feed_time
 from geotone.operators import hotspots, records
 from geotone.operators.merge import LOG_COLUMNS, merge_events
@@ -153,8 +154,12 @@ def resend_changes_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("arrivals"), F.countDistinct("line").alias("texts"),
         F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
         F.max("num_sources").alias("rec_max"), F.min("num_sources").alias("rec_min"))
-    stored = read_table(spark, root, "event_log", ["event_id", "num_sources"]).select(
-        "event_id", F.lit(True).alias("stored"), F.col("num_sources").alias("stored_sources"))
+    # Only stored rows of ids the feed sent matter: filter the log map-side with
+    # the feed's ids when they are few enough to broadcast.
+    feed_ids = bounded_broadcast(per_id.select("event_id"))
+    stored = (read_table(spark, root, "event_log", ["event_id", "num_sources"])
+              .join(feed_ids, "event_id", "left_semi")
+              .select("event_id", F.lit(True).alias("stored"), F.col("num_sources").alias("stored_sources")))
     j = per_id.join(stored, "event_id", "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
     lo = F.least("rec_min", "stored_sources")
     hi = F.greatest("rec_max", "stored_sources")

@@ -75,9 +75,11 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
     if n is not None:
         chosen = manifest.latest_files(manifest.scan_manifest(read_table(spark, tables, "manifest_lines")), n)
         require_rows(chosen, "translation-export file in the manifest")
-        names = chosen.select("file_name").distinct()
-        arrived = (read_table(spark, tables, "event_lines", ["file_name"])
-                   .unionByName(read_table(spark, tables, "feed_archives", ["file_name"])).distinct())
+        # At most n names: broadcast, so the feed tables are filtered map-side.
+        names = F.broadcast(chosen.select("file_name").distinct())
+        arrived = (read_table(spark, tables, "event_lines", ["file_name"]).join(names, "file_name", "left_semi")
+                   .unionByName(read_table(spark, tables, "feed_archives", ["file_name"])
+                                .join(names, "file_name", "left_semi")).distinct())
         missing = manifest.missing_feed_files(chosen, arrived)
         report["missing_files_at"] = store.write_rows(missing, "reports", "missing_files")
     scan = scan_feed(spark, tables, names, lines=lines, archives=archives)

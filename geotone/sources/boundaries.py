@@ -43,3 +43,16 @@ def scan_boundaries(shapes: DataFrame) -> DataFrame:
     """Shapes whose code is two capital letters, with their polygon parts and rings."""
     return (parse_shapes(shapes).where("valid")
             .select("shape_id", "country_code", "country_name", "parts"))
+
+
+FEATURE_SCHEMA = ("features array<struct<id: string, properties: struct<COUNTRY: string, ISO: string>, "
+                  "geometry: string>>")
+
+
+def read_geojson_features(spark, path: str) -> DataFrame:
+    """A GeoJSON FeatureCollection file as shape rows ``shape_id, country,
+    iso, geometry`` (geometry kept as GeoJSON text), numbered in file order."""
+    doc = spark.read.schema(FEATURE_SCHEMA).option("multiLine", True).json(path)
+    return doc.select(F.posexplode("features").alias("i", "f")).select(
+        (F.col("i") + 1).cast("long").alias("shape_id"), F.col("f.properties.COUNTRY").alias("country"),
+        F.col("f.properties.ISO").alias("iso"), F.col("f.geometry").alias("geometry"))

@@ -100,3 +100,17 @@ def test_join_is_broadcast_hash_without_python(spark):
     plan = spatial.classify_points(pts, index, bc)._jdf.queryExecution().executedPlan().toString()
     assert bc and "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
+
+
+def test_geojson_file_round_trip(spark, tmp_path):
+    from geotone.sources.boundaries import read_geojson_features, scan_boundaries
+    features = [{"type": "Feature", "properties": {"COUNTRY": "Square", "ISO": "AA"}, "geometry": SQUARE_WITH_HOLE},
+                {"type": "Feature", "properties": {"COUNTRY": "Parts", "ISO": "ab"}, "geometry": TWO_PARTS},
+                {"type": "Feature", "properties": {"COUNTRY": "Concave", "ISO": None}, "geometry": CONCAVE}]
+    path = tmp_path / "countries.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=2))
+    shapes = read_geojson_features(spark, str(path))
+    assert [r.iso for r in shapes.orderBy("shape_id").collect()] == ["AA", "ab", None]
+    valid = scan_boundaries(shapes).collect()
+    assert [(r.shape_id, r.country_code, r.country_name) for r in valid] == [(1, "AA", "Square")]
+    assert valid[0].parts == [SQUARE_WITH_HOLE["coordinates"]]
