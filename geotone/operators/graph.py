@@ -35,7 +35,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = (links.join(labels.withColumnRenamed("node", "a"), "a")
+        # One label per node; the nodes here are country codes (a bounded list).
+        offered = (links.join(F.broadcast(labels.withColumnRenamed("node", "a")), "a")
                    .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
@@ -52,5 +53,5 @@ def linked_country_groups(log: DataFrame) -> DataFrame:
     nodes = log.select(F.col("country_code").alias("node")).distinct()
     labels = connected_components(nodes, coverage_links(log))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return (labels.join(sizes, "label")
+    return (labels.join(F.broadcast(sizes), "label")
             .select(F.col("node").alias("country_code"), F.col("label").alias("group_id"), "group_size"))

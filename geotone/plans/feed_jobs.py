@@ -16,7 +16,9 @@ from geotone.operators.merge import LOG_COLUMNS, merge_events
 from geotone.plans.feed import classified_records, incoming_rows, located_records, scan_feed, shape_index
 from geotone.sources import archives, manifest
 from geotone.sources.boundaries import scan_boundaries as _scan_boundaries
-from geotone.sources.tables import read_table
+from geotone.session import new_run_dir
+from geotone.sinks.store import Store
+from geotone.sources.tables import read_table, require_rows
 
 
 def scan_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +50,12 @@ def scan_event_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Landed archives that cannot be read."""
+    """Landed archives that cannot be read, written to a quarantine folder."""
     arch = read_table(spark, root, "feed_archives", ["file_name", "content"])
-    return archives.quarantine_bad_archives(archives.unpack_archives(arch))
+    store = Store(spark, new_run_dir(spark, "quarantine"))
+    path = store.write_rows(archives.quarantine_bad_archives(archives.unpack_archives(arch)),
+                            "quarantine", "archives")
+    return spark.read.parquet(path)
 
 
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +64,11 @@ def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Feed records of the wrong width."""
-    return records.quarantine_bad_lines(scan_feed(spark, root).records)
+    """Feed records of the wrong width, written with their text to a quarantine table."""
+    store = Store(spark, new_run_dir(spark, "quarantine"))
+    path = store.write_rows(records.quarantine_bad_lines(scan_feed(spark, root).records, keep_text=True),
+                            "quarantine", "lines")
+    return spark.read.parquet(path).select("file_name", "line_no", "field_count")
 
 
 def clean_conflict_events(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +77,9 @@ def clean_conflict_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """Country shapes with a valid code, as parts and rings."""
-    return _scan_boundaries(read_table(spark, root, "country_shapes"))
+    """Country shapes with a valid code, as parts and rings; stops when none remains."""
+    return require_rows(_scan_boundaries(read_table(spark, root, "country_shapes")),
+                        "country shape with a valid two-letter code")
 
 
 def _classified(spark: SparkSession, root: str, lines: bool = True) -> DataFrame:

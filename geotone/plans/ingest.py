@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotone.operators.merge import LOG_COLUMNS, upsert_events
+from geotone.operators.merge import LOG_COLUMNS, upsert_events, with_stored_arrival
 from geotone.operators.records import quarantine_bad_lines
 from geotone.plans.feed import classified_records, incoming_rows, scan_feed, shape_index
 from geotone.session import new_run_dir
@@ -161,5 +161,4 @@ def prune_event_log(spark: SparkSession, tables: str, as_of: datetime | None = N
     as_of = as_of if as_of is not None else anchor_value(log)
     store = Store(spark, new_run_dir(spark, "prune"))
     kept = prune_log(log, as_of, days)
-    return store.log.write(kept.withColumn("arrival", F.lit(None).cast(
-        "struct<origin:int,file_name:string,line_no:int,country_code:string>"))).select(*LOG_COLUMNS)
+    return store.log.write(with_stored_arrival(kept)).select(*LOG_COLUMNS)

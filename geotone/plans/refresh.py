@@ -87,6 +87,15 @@ def refresh_top(store: Store, log: DataFrame, now: datetime) -> Outcome:
     return out
 
 
+def write_report(store: Store, outcome: Outcome) -> Outcome:
+    """Record rows offered and committed for one output next to its table."""
+    row = [(outcome.output, outcome.offered, outcome.committed, outcome.ok, outcome.error)]
+    report = store.spark.createDataFrame(
+        row, "output string, rows_offered bigint, rows_committed bigint, ok boolean, error string")
+    store.write_rows(report.coalesce(1), "reports", outcome.output)
+    return outcome
+
+
 def refresh_all(store: Store, log: DataFrame, layer: DataFrame, now: datetime | None = None,
                 raise_on_failure: bool = True) -> list[Outcome]:
     """Summary, map and top articles in that order, over one log version."""
@@ -98,9 +107,10 @@ def refresh_all(store: Store, log: DataFrame, layer: DataFrame, now: datetime |
              ("top_articles", lambda: refresh_top(store, log, now))]
     for name, step in steps:
         try:
-            outcomes.append(step())
+            outcome = step()
         except Exception as exc:  # try every output, then fail the run below
-            outcomes.append(Outcome(name, 0, 0, None, f"{type(exc).__name__}: {exc}"))
+            outcome = Outcome(name, 0, 0, None, f"{type(exc).__name__}: {exc}")
+        outcomes.append(write_report(store, outcome))
     failed = [o for o in outcomes if not o.ok]
     if raise_on_failure and failed:
         raise RuntimeError("refresh failed for " + ", ".join(f"{o.output} ({o.error or 'mismatch'})"
@@ -119,21 +129,24 @@ def _store(spark: SparkSession, job: str) -> Store:
 
 def refresh_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The summary step over the stored log: the new summary table."""
-    out = refresh_summary(_store(spark, "summary"), read_table(spark, tables, "event_log"))
+    store = _store(spark, "summary")
+    out = write_report(store, refresh_summary(store, read_table(spark, tables, "event_log")))
     return out.table
 
 
 def refresh_map_layer(spark: SparkSession, tables: str) -> DataFrame:
     """The map step: the whole layer after the update."""
-    out = refresh_layer(_store(spark, "map"), read_table(spark, tables, "map_layer"),
-                        read_table(spark, tables, "event_log"))
+    store = _store(spark, "map")
+    out = write_report(store, refresh_layer(store, read_table(spark, tables, "map_layer"),
+                                            read_table(spark, tables, "event_log")))
     return out.table
 
 
 def refresh_top_articles(spark: SparkSession, tables: str, now: datetime | None = None) -> DataFrame:
     """The news-waterfall step: the published top articles."""
     log = read_table(spark, tables, "event_log")
-    out = refresh_top(_store(spark, "top"), log, now if now is not None else metrics.anchor_value(log))
+    store = _store(spark, "top")
+    out = write_report(store, refresh_top(store, log, now if now is not None else metrics.anchor_value(log)))
     if out.table is None:
         return spark.createDataFrame([], TOP_SCHEMA)
     return out.table
