@@ -1,18 +1,31 @@
-"""Time helpers. Times are UTC wall-clock TIMESTAMP_NTZ values."""
+"""Time helpers. Times are UTC wall-clock TIMESTAMP_NTZ values.
+
+Nothing here converts through the session time zone, so results do not
+depend on it (a daylight-saving gap cannot move or drop a time).
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FEED_TIME_FORMAT = "yyyyMMddHHmmss"
 DAY_MS = 86_400_000
 
 
 def parse_feed_time(text: Column) -> Column:
     """``yyyyMMddHHmmss`` text to TIMESTAMP_NTZ; impossible dates give NULL."""
+    def part(start: int, length: int) -> Column:
+        return text.substr(start, length).cast("int")
     return F.when(text.rlike(r"^[0-9]{14}$"),
-                  F.try_to_timestamp(text, F.lit(FEED_TIME_FORMAT)).cast("timestamp_ntz"))
+                  F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
+                                           text.substr(13, 2).cast("decimal(16,6)")))
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal (wall-clock, no zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def format_event_time(ts: Column) -> Column:
@@ -35,11 +48,18 @@ def days_before(ts: Column, days: int) -> Column:
     return ts - F.make_dt_interval(F.lit(days))
 
 
-def hour_start(ts: Column) -> Column:
-    """Start of the hour holding ``ts``, kept as TIMESTAMP_NTZ."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock TIMESTAMP_NTZ."""
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+            + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+            + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
     """Exact gap in microseconds between two TIMESTAMP_NTZ values."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp")))
+    return epoch_micros(later) - epoch_micros(earlier)
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Gap in whole seconds (rounded down) between two TIMESTAMP_NTZ values."""
+    return F.floor(micros_between(later, earlier) / F.lit(1_000_000)).cast("long")

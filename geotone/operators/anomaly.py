@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotone.functions.times import micros_between
+from geotone.functions.times import micros_between, ntz_literal
 from geotone.operators.metrics import anchor_value, daily_tone
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -24,7 +24,7 @@ DEFAULT_THRESHOLD = 2.0
 
 def day_buckets(log: DataFrame, anchor: datetime, days: int = BASELINE_DAYS) -> DataFrame:
     """Rows of buckets 0..days with their ``bucket`` number."""
-    gap = micros_between(F.lit(anchor).cast("timestamp_ntz"), F.col("added_at"))
+    gap = micros_between(ntz_literal(anchor), F.col("added_at"))
     bucket = F.floor(gap / F.lit(DAY_MICROS)).cast("int")
     return log.withColumn("bucket", bucket).where(F.col("bucket").between(0, days))
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotone.functions.times import calendar_day, days_before
+from geotone.functions.times import calendar_day, days_before, ntz_literal
 
 SUMMARY_COLUMNS = ["country_code", "summary_type", "summary_date", "avg_tone", "event_count",
                    "avg_goldstein"]
@@ -51,7 +51,7 @@ def trailing_tone(log: DataFrame, anchor: datetime | None = None,
     edge excluded) and over all history, in one conditional aggregate."""
     if anchor is None:
         anchor = anchor_value(log)
-    a = F.lit(anchor).cast("timestamp_ntz")
+    a = ntz_literal(anchor)
     aggs = []
     for d in windows:
         aggs += _window_aggs(a, d, f"{d}d")
@@ -65,7 +65,7 @@ def trailing_tone_bounded(log: DataFrame, anchor: datetime | None = None,
     if anchor is None:
         anchor = anchor_value(log)
     return log.groupBy("country_code").agg(
-        *_window_aggs(F.lit(anchor).cast("timestamp_ntz"), days, f"{days}d"))
+        *_window_aggs(ntz_literal(anchor), days, f"{days}d"))
 
 
 def daily_tone(log: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def tone_trend_forecast(log: DataFrame, anchor: datetime | None = None,
     and its value one day after the anchor date."""
     if anchor is None:
         anchor = anchor_value(log)
-    anchor_day = F.to_date(F.lit(anchor).cast("timestamp_ntz"))
+    anchor_day = F.to_date(ntz_literal(anchor))
     per_day = daily_tone(log).withColumn("x", F.datediff("day", anchor_day).cast("double"))
     recent = F.col("day_tone").isNotNull() & (F.col("x") >= -(days - 1)) & (F.col("x") <= 0)
     y = F.when(recent, F.col("day_tone"))

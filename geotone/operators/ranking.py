@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotone.functions.text import REPUTABLE_DOMAINS, flag_reputable
-from geotone.functions.times import calendar_day, days_before
+from geotone.functions.times import calendar_day, days_before, ntz_literal
 
 TOP_K = 5
 
 
 def recent_events(log: DataFrame, now: datetime, days: int = 1) -> DataFrame:
     """Rows with ``added_at >= now - days``; the edge is included, no upper bound."""
-    cutoff = days_before(F.lit(now).cast("timestamp_ntz"), days)
+    cutoff = days_before(ntz_literal(now), days)
     return log.where(F.col("added_at") >= cutoff)
 
 

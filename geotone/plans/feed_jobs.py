@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.functions.joins import bounded_broadcast
-from geotone.functions.times import parse_feed_time
+from geotone.functions.times import parse_feed_time, seconds_between
 from geotone.operators import hotspots, records
 from geotone.operators.merge import LOG_COLUMNS, merge_events
 from geotone.plans.feed import classified_records, incoming_rows, located_records, scan_feed, shape_index
@@ -147,8 +147,7 @@ def feed_latency_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed file: how far its records' added times lag the file's own time."""
     parsed = parse_event_lines(spark, root).where(F.col("added_at").isNotNull())
     file_time = parse_feed_time(F.substring("file_name", 1, 14))
-    lag = (F.unix_seconds(F.col("file_time").cast("timestamp"))
-           - F.unix_seconds(F.col("added_at").cast("timestamp")))
+    lag = seconds_between(F.col("file_time"), F.col("added_at"))
     return (parsed.withColumn("file_time", file_time).withColumn("lag", lag)
             .groupBy("file_name", "file_time")
             .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("lag") > 0, 1)).alias("late"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geotone.operators.merge import LOG_COLUMNS, upsert_events, with_stored_arrival
 from geotone.operators.records import quarantine_bad_lines
 from geotone.plans.feed import classified_records, incoming_rows, scan_feed, shape_index
+from geotone.functions.times import ntz_literal
 from geotone.session import new_run_dir
 from geotone.sinks.publish import observed
 from geotone.sinks.store import Store
@@ -149,7 +150,7 @@ def init_store(spark: SparkSession, tables: str) -> DataFrame:
 
 def prune_log(log: DataFrame, as_of: datetime, days: int = 365) -> DataFrame:
     """Rows with ``added_at >= as_of - days``; a row on the cut is kept."""
-    return log.where(F.col("added_at") >= F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz"))
+    return log.where(F.col("added_at") >= ntz_literal(as_of - timedelta(days=days)))
 
 
 def prune_event_log(spark: SparkSession, tables: str, as_of: datetime | None = None,

@@ -33,7 +33,8 @@ CASES = [
     # (lon, lat, expected shape ids, on a valid edge, inside a bad-coded shape)
     (1.0, 1.0, [1], False, False),
     (0.0, 5.0, [], True, False),        # on an edge
-    (10.0, 10.0, [], True, False),      # on a vertex
+    (0.0, 0.0, [], True, False),        # on a vertex
+    (10.0, 10.0, [4], True, False),     # a vertex of one shape, inside another
     (5.0, 5.0, [], False, False),       # in the hole
     (4.0, 6.0, [], True, False),        # on the hole's edge
     (4.0, 5.0, [], False, False),       # in the hole, off its centre
