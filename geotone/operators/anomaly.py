@@ -23,10 +23,14 @@ DEFAULT_THRESHOLD = 2.0
 
 
 def day_buckets(log: DataFrame, anchor: datetime, days: int = BASELINE_DAYS) -> DataFrame:
-    """Rows of buckets 0..days with their ``bucket`` number."""
+    """Every row with its ``bucket`` number, NULL outside buckets 0..days.
+
+    Rows outside the window are kept (as one NULL bucket per country) so the
+    same aggregate also yields every country of the log.
+    """
     gap = micros_between(ntz_literal(anchor), F.col("added_at"))
     bucket = F.floor(gap / F.lit(DAY_MICROS)).cast("int")
-    return log.withColumn("bucket", bucket).where(F.col("bucket").between(0, days))
+    return log.withColumn("bucket", F.when(bucket.between(0, days), bucket))
 
 
 def _zscore(current, mean, sd, n):
@@ -46,10 +50,7 @@ def tone_zscore(log: DataFrame, anchor: datetime | None = None,
         F.count(base).cast("int").alias("baseline_days"),
         F.avg(base).alias("baseline_mean"),
         F.stddev_samp(base).alias("baseline_sd"))
-    countries = log.select("country_code").distinct()
-    out = countries.join(stats, "country_code", "left").withColumn(
-        "baseline_days", F.coalesce("baseline_days", F.lit(0)))
-    out = out.withColumn("baseline_sd", F.when(F.col("baseline_days") >= 2, F.col("baseline_sd")))
+    out = stats.withColumn("baseline_sd", F.when(F.col("baseline_days") >= 2, F.col("baseline_sd")))
     return out.select(
         "country_code", "current_tone", "baseline_days", "baseline_mean", "baseline_sd",
         _zscore(F.col("current_tone"), F.col("baseline_mean"), F.col("baseline_sd"),
@@ -75,8 +76,7 @@ def event_volume_zscore(log: DataFrame, anchor: datetime | None = None,
         F.sum(F.when(F.col("bucket") == 0, F.col("c"))).alias("cur"),
         F.sum(F.when(in_base, c)).alias("s1"),
         F.sum(F.when(in_base, c * c)).alias("s2"))
-    countries = log.select("country_code").distinct()
-    s = countries.join(stats, "country_code", "left").fillna(0, ["cur", "s1", "s2"])
+    s = stats.fillna(0, ["cur", "s1", "s2"])
     n = days
     # Sample variance over n values from integer sums, exact until the final division.
     var = (F.col("s2") * F.lit(n) - F.col("s1") * F.col("s1")).cast("double") / F.lit(float(n * (n - 1)))

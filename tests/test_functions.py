@@ -51,3 +51,18 @@ def test_reputable_anywhere_and_host(spark):
             "https://www.BBC.com/4", ""]
     assert values(spark, urls, flag_reputable(F.col("s"))) == [1, 1, 0, 0, 1, 0]
     assert values(spark, urls, flag_reputable(F.col("s"), match="host")) == [0, 0, 0, 0, 1, 0]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from geotone.functions.times import micros_between, ntz_literal
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 2026-03-08 02:30 does not exist on Los Angeles clocks; as a UTC wall-clock time it must survive.
+        got = values(spark, ["20260308023000"], parse_feed_time(F.col("s")))
+        assert got == [dt.datetime(2026, 3, 8, 2, 30)]
+        gap = values(spark, [dt.datetime(2026, 3, 9, 2, 30)],
+                     micros_between(F.col("s"), ntz_literal(dt.datetime(2026, 3, 8, 2, 30))), "s timestamp_ntz")
+        assert gap == [86_400_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
