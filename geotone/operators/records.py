@@ -56,7 +56,9 @@ def quarantine_bad_lines(records: DataFrame, keep_text: bool = False) -> DataFra
 
 
 def _field(i: int):
-    return F.col("fields").getItem(i)
+    # ``get`` gives NULL past the end instead of failing: filters that the
+    # optimizer pushes next to the width check may be evaluated in any order.
+    return F.get(F.col("fields"), i)
 
 
 def typed_records(records: DataFrame) -> DataFrame:

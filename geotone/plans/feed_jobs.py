@@ -6,6 +6,7 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,7 +162,8 @@ def resend_changes_report(spark: SparkSession, root: str) -> DataFrame:
     per_id = typed.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("arrivals"), F.countDistinct("line").alias("texts"),
         F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
-        F.max("num_sources").alias("rec_max"), F.min("num_sources").alias("rec_min"))
+        F.max("num_sources").alias("rec_max"), F.min("num_sources").alias("rec_min")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # Only stored rows of ids the feed sent matter: filter the log map-side with
     # the feed's ids when they are few enough to broadcast.
     feed_ids = bounded_broadcast(per_id.select("event_id"))
