@@ -50,6 +50,12 @@ def rank_articles(deduped: DataFrame, keys=("country_code",), k: int = TOP_K,
             .where(F.col("rank") <= k))
 
 
+def order_articles(deduped: DataFrame) -> DataFrame:
+    """Articles sorted by country, reputable first, most sources (NULL last), lowest id."""
+    return deduped.orderBy(F.col("country_code").asc(), F.col("is_reputable").desc(),
+                           F.col("num_sources").desc_nulls_last(), F.col("event_id").asc())
+
+
 def top_articles(log: DataFrame, now: datetime, k: int = TOP_K, domains=REPUTABLE_DOMAINS,
                  match: str = "anywhere", reputable_only: bool = False) -> DataFrame:
     """Top ``k`` article links per country among the last 24 hours' events."""

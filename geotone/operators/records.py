@@ -101,6 +101,25 @@ def complete_filter():
             & F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
+def filter_root_codes(df: DataFrame, lo: int = CONFLICT_ROOT_CODES[0],
+                      hi: int = CONFLICT_ROOT_CODES[1]) -> DataFrame:
+    """Rows whose root code lies in ``[lo, hi]``."""
+    return df.where(conflict_filter(lo, hi))
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Rows with an id, a time and both coordinates."""
+    return df.where(complete_filter())
+
+
+def coerce_numeric(df: DataFrame, integers=(), doubles=()) -> DataFrame:
+    """Lenient parsing of text columns in place: ``integers`` to BIGINT,
+    ``doubles`` to DOUBLE; bad text becomes NULL."""
+    cols = {c: parse_integer(F.col(c)) for c in integers}
+    cols.update({c: parse_double(F.col(c)) for c in doubles})
+    return df.withColumns(cols)
+
+
 def clean_conflict_events(parsed: DataFrame, lo: int = CONFLICT_ROOT_CODES[0],
                           hi: int = CONFLICT_ROOT_CODES[1]) -> DataFrame:
     """Conflict events ready to be located. Repeats stay; merging is later."""

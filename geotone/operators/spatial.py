@@ -227,3 +227,16 @@ def locate_events(classified: DataFrame) -> DataFrame:
             .select("*", F.col("hit.shape_id").alias("shape_id"),
                     F.col("hit.country_code").alias("country_code"))
             .drop("hit", "hits"))
+
+
+def spatial_join(points: DataFrame, shapes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
+                 x: str = "lon", y: str = "lat") -> DataFrame:
+    """Every point row joined to each valid-coded shape strictly containing it
+    (adds ``shape_id`` and ``country_code``).
+
+    ``shapes`` has ``shape_id, country_code, valid, parts`` (as from
+    ``parse_shapes``).
+    """
+    index, broadcast = prepare_index(shapes, cell_deg)
+    return locate_events(classify_points(points, index, broadcast, cell_deg, x, y)).drop(
+        "on_valid_edge", "in_invalid_shape")

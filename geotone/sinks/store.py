@@ -151,3 +151,13 @@ class Store:
         path = "/".join([self.root, *parts, uuid.uuid4().hex[:12]])
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+def replace_table(df: DataFrame, table: SnapshotTable) -> DataFrame | None:
+    """Replace a table by a computed result; an empty result keeps the old rows.
+
+    Returns the table's current rows (None when it has none yet).
+    """
+    if df.isEmpty():
+        return table.read() if table.exists() else None
+    return table.write(df)

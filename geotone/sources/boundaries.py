@@ -39,6 +39,11 @@ def parse_shapes(shapes: DataFrame) -> DataFrame:
         .where(F.col("parts").isNotNull()))
 
 
+def filter_country_codes(boundaries: DataFrame, column: str = "country_code") -> DataFrame:
+    """Boundary rows whose code is exactly two capital letters."""
+    return boundaries.where(valid_country_code(F.col(column)))
+
+
 def scan_boundaries(shapes: DataFrame) -> DataFrame:
     """Shapes whose code is two capital letters, with their polygon parts and rings."""
     return (parse_shapes(shapes).where("valid")

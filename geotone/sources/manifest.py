@@ -17,6 +17,11 @@ RUN_MODES = {
 }
 
 
+def filter_manifest(lines: DataFrame, marker: str = TRANSLATION_EXPORT_MARKER) -> DataFrame:
+    """Listing lines that contain ``marker`` (case-sensitive)."""
+    return lines.where(F.col("line").contains(marker))
+
+
 def scan_manifest(lines: DataFrame, marker: str = TRANSLATION_EXPORT_MARKER) -> DataFrame:
     """One row per listing line naming a translation-export file: ``url, file_name``.
 
@@ -24,7 +29,7 @@ def scan_manifest(lines: DataFrame, marker: str = TRANSLATION_EXPORT_MARKER) ->
     file name its last path segment. Repeated lines stay repeated.
     """
     url = last_token(F.col("line"))
-    return (lines.where(F.col("line").contains(marker))
+    return (filter_manifest(lines, marker)
             .select(url.alias("url"))
             .select("url", last_path_segment(F.col("url")).alias("file_name")))
 

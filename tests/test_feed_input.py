@@ -70,3 +70,23 @@ def test_manifest_marker_and_latest_files(spark):
         raise AssertionError("n = 0 must be rejected")
     except ValueError:
         pass
+
+
+def test_composable_filters(spark):
+    from geotone.operators.records import coerce_numeric, drop_incomplete, filter_root_codes
+    df = spark.createDataFrame([(" 12 ", "1.5", "x"), ("9", "--", None)], "root string, lat string, lon string")
+    typed = coerce_numeric(df, integers=["root"], doubles=["lat"])
+    assert [tuple(r) for r in typed.collect()] == [(12, 1.5, "x"), (9, None, None)]
+    assert [r.root_code for r in filter_root_codes(typed.withColumnRenamed("root", "root_code")).collect()] == [12]
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), 1.0, None), (2, dt.datetime(2026, 1, 1), 1.0, 2.0)],
+                                 "event_id bigint, added_at timestamp_ntz, lat double, lon double")
+    assert [r.event_id for r in drop_incomplete(rows).collect()] == [2]
+
+
+def test_replace_table_keeps_old_rows_on_empty_input(spark, tmp_path):
+    from geotone.sinks.store import SnapshotTable, replace_table
+    table = SnapshotTable(spark, str(tmp_path / "t"), "a int")
+    assert replace_table(spark.createDataFrame([], "a int"), table) is None
+    replace_table(spark.createDataFrame([(1,)], "a int"), table)
+    kept = replace_table(spark.createDataFrame([], "a int"), table)
+    assert [r.a for r in kept.collect()] == [1] and table.versions() == [1]
