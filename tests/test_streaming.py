@@ -77,3 +77,16 @@ def test_log_window_streams(spark, data_root):
     assert hourly == expect
     sliding = sliding_day_tone(spark, f"{root}/log", f"{root}/s")
     assert sliding.groupBy().sum("events").first()[0] == 24 * len(log)
+
+
+def test_compacted_log_equals_stream_result(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="geotone-test-compact-")
+    land(f"{root}/landing", feed_files(spark, tables))
+    index, bc = shape_index(spark, tables)
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"),
+                        read_table(spark, tables, "event_log"), index, bc, files_per_batch=4,
+                        refresh_summary=False, raise_alerts=False)
+    stream.run_available()
+    compacted = stream.compact()
+    assert rows(compacted) == rows(stream.final_log())
