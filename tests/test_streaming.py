@@ -90,3 +90,20 @@ def test_compacted_log_equals_stream_result(spark, data_root):
     stream.run_available()
     compacted = stream.compact()
     assert rows(compacted) == rows(stream.final_log())
+
+
+def test_replayed_batch_changes_nothing(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="geotone-test-replay-")
+    land(f"{root}/landing", feed_files(spark, tables)[:3])
+    index, bc = shape_index(spark, tables)
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"),
+                        read_table(spark, tables, "event_log"), index, bc)
+    batch = spark.read.format("binaryFile").load(f"{root}/landing")
+    stream.process_batch(batch, 0)
+    first = (rows(stream.final_log()), sorted(tuple(r) for r in stream.final_summary().collect()),
+             stream.quarantined().count(), stream.delta.versions())
+    stream.process_batch(batch, 0)
+    again = (rows(stream.final_log()), sorted(tuple(r) for r in stream.final_summary().collect()),
+             stream.quarantined().count(), stream.delta.versions())
+    assert again == first and first[3] == [0, 1]
