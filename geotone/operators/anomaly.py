@@ -44,6 +44,12 @@ def tone_zscore(log: DataFrame, anchor: datetime | None = None,
         anchor = anchor_value(log)
     buckets = (day_buckets(log, anchor, days).groupBy("country_code", "bucket")
                .agg(F.avg("tone").alias("bucket_tone")))
+    return zscore_from_buckets(buckets)
+
+
+def zscore_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Z-scores from per-country bucket means ``country_code, bucket, bucket_tone``
+    (bucket 0 current, 1.. baseline; a NULL bucket only marks the country)."""
     base = F.when((F.col("bucket") >= 1) & F.col("bucket_tone").isNotNull(), F.col("bucket_tone"))
     stats = buckets.groupBy("country_code").agg(
         F.max(F.when(F.col("bucket") == 0, F.col("bucket_tone"))).alias("current_tone"),

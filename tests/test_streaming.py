@@ -107,3 +107,30 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     again = (rows(stream.final_log()), sorted(tuple(r) for r in stream.final_summary().collect()),
              stream.quarantined().count(), stream.delta.versions())
     assert again == first and first[3] == [0, 1]
+
+
+def test_slot_zscores_equal_row_zscores(spark, data_root):
+    from geotone.operators import anomaly
+    tables = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="geotone-test-alerts-")
+    land(f"{root}/landing", feed_files(spark, tables))
+    index, bc = shape_index(spark, tables)
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"),
+                        read_table(spark, tables, "event_log"), index, bc, files_per_batch=8,
+                        refresh_summary=False, raise_alerts=True)
+    stream.run_available()
+    assert len(stream.slots.versions()) > 2
+    final = stream.final_log()
+    anchor = metrics.anchor_value(final)
+    by_rows = {r.country_code: r for r in anomaly.tone_zscore(final, anchor).collect()}
+    by_slots = {r.country_code: r for r in stream._zscores(stream.delta.read(), anchor,
+                                                          stream.slots.versions()[-1]).collect()}
+    assert set(by_slots) <= set(by_rows)
+    for c, r in by_rows.items():
+        s = by_slots.get(c)
+        if r.z is None:
+            assert s is None or s.z is None
+        else:
+            assert abs(s.z - r.z) < 1e-9 and s.baseline_days == r.baseline_days
+    flagged = {r.country_code for r in stream.flagged.read().collect()}
+    assert flagged == {c for c, r in by_rows.items() if r.z is not None and r.z <= -2.0}
