@@ -22,6 +22,12 @@ class FeedScan:
     records: DataFrame
     bad_archives: DataFrame
     archive_names: DataFrame
+    unpacked: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached unzip once every output that reads it is written."""
+        if self.unpacked is not None:
+            self.unpacked.unpersist()
 
 
 def scan_feed(spark: SparkSession, root: str, names: DataFrame | None = None,
@@ -46,7 +52,7 @@ def scan_feed(spark: SparkSession, root: str, names: DataFrame | None = None,
     unpacked = unpack_archives(arch).persist(StorageLevel.MEMORY_AND_DISK)
     sources.append(scan_event_archives(unpacked))
     return FeedScan(feed_records(*sources), quarantine_bad_archives(unpacked),
-                    arch.select("file_name"))
+                    arch.select("file_name"), unpacked)
 
 
 _INDEXES: dict[tuple, tuple[DataFrame, bool]] = {}

@@ -89,6 +89,7 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
                                               "quarantine", "lines")
     located, offered = observed(incoming_rows(classified_records(scan.records, index, broadcast)), "offered")
     incoming = store.stage(located, "incoming")
+    scan.release()
     if stored is None:
         stored = spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(LOG_COLUMNS, ["bigint", "timestamp_ntz", "string", "int", "double",
