@@ -2,10 +2,11 @@
 
 Parquet has no ``MERGE``, and overwriting a path while reading it fails, so a
 table is a folder of numbered versions. A write always goes to a new version
-folder; Spark's job commit writes ``_SUCCESS`` last, and readers take the
-newest version that has it. A version is therefore either complete or
-ignored, and the version being read is never touched. On a catalog with
-``MERGE INTO`` (Delta, Iceberg) the same operators would write there instead.
+folder; once the write job has committed, a ``_COMMITTED`` marker is added,
+and readers take the newest version that has it (or Spark's ``_SUCCESS``).
+A version is therefore either complete or ignored, and the version being read
+is never touched. On a catalog with ``MERGE INTO`` (Delta, Iceberg) the same
+operators would write there instead.
 
 Nothing here deletes: dropping a table writes a new, empty version.
 """
@@ -33,10 +34,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a completed Spark write."""
+    """Whether a folder holds a completed write: our own marker, or Spark's
+    ``_SUCCESS`` (which a cluster may switch off)."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p.suffix("/" + COMMIT_MARKER)) or fs.exists(p.suffix("/_SUCCESS"))
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Write the commit marker once the data files of ``path`` are complete."""
     fs, p = _fs(spark, path)
-    return fs.exists(p.suffix("/_SUCCESS"))
+    fs.create(p.suffix("/" + COMMIT_MARKER), True).close()
 
 
 class SnapshotTable:
@@ -113,6 +124,7 @@ class SnapshotTable:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(path)
+        mark_committed(self.spark, path)
         return self.read_version(version)
 
     def write_empty(self, version: int | None = None) -> DataFrame:
