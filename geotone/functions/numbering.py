@@ -5,27 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many rows are numbered by a single ordered window.
-SINGLE_TASK_ROWS = 1_000_000
+# monotonically_increasing_id() holds the partition above these bits, the row's place below.
+PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column | str], name: str = "seq",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "seq") -> DataFrame:
     """Adds ``name`` = 1, 2, ... in ``order`` (which must be a total order).
 
-    Small inputs use one ordered window. Larger ones are range-partitioned and
-    sorted, checkpointed so the partitioning is fixed, numbered within each
-    partition, and shifted by the row counts of the partitions before it.
+    Rows are range-partitioned and sorted, checkpointed so that their places
+    are fixed, and shifted by the row counts of the partitions before theirs.
     """
-    if df.count() <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", PLACE_BITS).alias("_part")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("_part").orderBy(*order)
+    offsets = (ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    within = F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)
     # One offset row per partition.
-    return (ranged.join(F.broadcast(offsets.select("_part", "_off")), "_part")
-            .withColumn(name, (F.row_number().over(within) + F.col("_off")).cast("int"))
-            .drop("_part", "_off"))
+    return (ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, within + F.col("_off") + 1).drop("_part", "_off", "_place"))
