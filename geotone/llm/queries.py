@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotone.llm import mixing, quality_classifier, quality_rules, secrets, simhash, vector_dedup, warc
+from geotone.llm import (
+    html_extraction,
+    mixing,
+    pitman_yor,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    segmentation,
+    simhash,
+    vector_dedup,
+    warc,
+)
 from geotone.session import new_run_dir
 from geotone.sources.tables import read_table
 
@@ -80,3 +91,21 @@ def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     firsts = found.where("record_type = 'response'").select(F.col("capture_id").alias("first_id"), F.col("page_id").alias("refers_to"))
     return found.join(firsts, "first_id", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every text under a model that never saw the held-out seventh."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    held_out = id_remainder(7) == 2
+    return pitman_yor.score_texts(docs, docs.where(~F.coalesce(held_out, F.lit(False)))).withColumn("held_out", held_out)
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the article of every page."""
+    pages = read_table(spark, tables, "pages", ["page_id", "url", "html"])
+    return html_extraction.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, with their chances."""
+    return segmentation.sample_segmentations(read_table(spark, tables, "documents", ["doc_id", "text"]))
