@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
 from geotone.llm.words import word_count
 
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -139,3 +140,14 @@ def words_taken(mix: DataFrame) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken`` per document of a mix."""
     return (mix.groupBy("doc_id", "source", "size", "source_size", "target", "first")
             .agg(F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken")).drop("first"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **how) -> DataFrame:
+    """``docs`` as the mix has them: a document once for every pass over its source that
+    takes any of its words, whole each time, and not at all if none does."""
+    mix = mix_sources(docs, id_col, text_col, source_col, **how)
+    copies = (words_taken(mix).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")))
+    return (docs.join(bounded_broadcast(copies), F.col(id_col).eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))

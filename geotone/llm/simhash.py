@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
 from geotone.llm.components import component_roots
 from geotone.llm.words import ascii_lower_words
 
@@ -93,3 +94,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = (distinct.join(roots, "node", "left")
                   .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the least id.
+
+    Of rows that share an id one stays. Rows with a NULL id have no name to
+    be dropped by and all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, **how).where("doc_id is not null").checkpoint()
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(bounded_broadcast(dropped), id_col, "left_anti")
+    repeated = found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    return (kept.join(bounded_broadcast(repeated), id_col, "left_anti")
+            .unionByName(kept.join(bounded_broadcast(repeated), id_col, "left_semi").dropDuplicates([id_col]))
+            .select(*docs.columns))
