@@ -127,7 +127,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, seen = shared.value, {}
         for texts in batches:
-            if len(seen) > 1_000_000:
+            if len(seen) > 300_000:
                 seen.clear()
             sums = []
             for text in texts:
