@@ -18,14 +18,14 @@ def parse_feed_time(text: Column) -> Column:
     """``yyyyMMddHHmmss`` text to TIMESTAMP_NTZ; impossible dates give NULL."""
     def part(start: int, length: int) -> Column:
         return text.substr(start, length).cast("int")
-    return F.when(text.rlike(r"^[0-9]{14}$"),
+    return F.when(text.rlike(r"^[0-9]{12}[0-5][0-9]$"),
                   F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                                            text.substr(13, 2).cast("decimal(16,6)")))
 
 
-def ntz_literal(value: datetime) -> Column:
-    """A Python datetime as a TIMESTAMP_NTZ literal (wall-clock, no zone)."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def ntz_literal(value: datetime | None) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal (wall-clock, no zone); None is NULL."""
+    return F.lit(value.isoformat(sep=" ") if value is not None else None).cast("timestamp_ntz")
 
 
 def format_event_time(ts: Column) -> Column:

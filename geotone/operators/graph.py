@@ -51,7 +51,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
 def linked_country_groups(log: DataFrame) -> DataFrame:
     """Per country: ``group_id`` (least code of its group) and ``group_size``."""
     nodes = log.select(F.col("country_code").alias("node")).distinct()
-    labels = connected_components(nodes, coverage_links(log))
+    # Written once: every round reads these few links, not the log.
+    labels = connected_components(nodes, coverage_links(log).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return (labels.join(F.broadcast(sizes), "label")
             .select(F.col("node").alias("country_code"), F.col("label").alias("group_id"), "group_size"))

@@ -113,6 +113,16 @@ def event_breakdown(log: DataFrame, codes: DataFrame) -> DataFrame:
             .select("country_code", "root_code", "description", "events"))
 
 
+def country_day_heatmap(log: DataFrame, anchor: datetime | None = None, days: int = 30) -> DataFrame:
+    """Events per country and UTC hour of day over the last ``days`` days (lower edge
+    excluded): 24 rows for every country with an event in the window."""
+    anchor = anchor if anchor is not None else anchor_value(log)
+    hour = F.hour("added_at")
+    counts = (log.where(F.col("added_at") > days_before(ntz_literal(anchor), days)).groupBy("country_code")
+              .agg(F.array(*[F.count(F.when(hour == h, 1)) for h in range(24)]).alias("hours")))
+    return counts.select("country_code", F.posexplode("hours").alias("hour", "events"))
+
+
 def tone_trend_forecast(log: DataFrame, anchor: datetime | None = None,
                         days: int = 30) -> DataFrame:
     """Least-squares line through the last ``days`` daily mean tones per country,

@@ -31,20 +31,25 @@ class FeedScan:
 
 
 def scan_feed(spark: SparkSession, root: str, names: DataFrame | None = None,
-              lines: bool = True, archives: bool = True) -> FeedScan:
+              lines: bool = True, archives: bool = True, oldest: str | None = None) -> FeedScan:
     """Records of the unpacked feed lines and of the landed archives.
 
     ``names`` (a ``file_name`` column, bounded by the run's file count) limits
-    the scan to chosen files. Unpacked archive lines are persisted so the
+    the scan to chosen files; ``oldest``, the least chosen name, lets the Parquet scan
+    skip older files' rows without reading them. Unpacked archive lines are persisted so the
     records and the quarantine read one unzip.
     """
     sources = []
     if lines:
         ev = read_table(spark, root, "event_lines", ["file_name", "line_no", "line"])
+        if oldest is not None:
+            ev = ev.where(F.col("file_name") >= oldest)
         if names is not None:
             ev = ev.join(F.broadcast(names), "file_name", "left_semi")
         sources.append(ev)
     arch = read_table(spark, root, "feed_archives", ["file_name", "content"])
+    if oldest is not None:
+        arch = arch.where(F.col("file_name") >= oldest)
     if names is not None:
         arch = arch.join(F.broadcast(names), "file_name", "left_semi")
     if not archives:

@@ -183,3 +183,8 @@ def event_hotspots(spark: SparkSession, root: str, k: int = hotspots.DEFAULT_K)
     """k-means hotspots of the located feed events per country."""
     located = located_records(_classified(spark, root))
     return hotspots.event_hotspots(located.select("country_code", "lon", "lat"), k=k)
+
+
+def conflict_dyads(spark: SparkSession, root: str) -> DataFrame:
+    """Who acts against whom: monthly conflict events between the actors' countries."""
+    return records.conflict_dyads(records.typed_records(scan_feed(spark, root).records))

@@ -14,13 +14,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
 from geotone.operators.merge import LOG_COLUMNS, upsert_events, with_stored_arrival
 from geotone.operators.records import quarantine_bad_lines
 from geotone.plans.feed import classified_records, incoming_rows, scan_feed, shape_index
 from geotone.functions.times import ntz_literal
 from geotone.session import new_run_dir
 from geotone.sinks.publish import observed
-from geotone.sinks.store import Store
+from geotone.sinks.store import Store, month_of
 from geotone.sources import manifest
 from geotone.sources.tables import read_table, require_rows
 
@@ -66,36 +67,44 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
     """One batch ingest into ``store``.
 
     ``n`` chooses the newest ``n`` manifest files (``None``: every landed file,
-    manifest not read). ``stored`` is the log the run starts from (``None``:
-    an empty log). The new log is written as a new version, replacing the old
-    one only once complete, and returned read back.
+    manifest not read). The run goes on from the store's own log if that has rows, and
+    then rewrites only the months it touches; else it starts from ``stored``
+    (``None``: an empty log). The new log is written as a new version,
+    replacing the old one only once complete, and returned read back.
     """
     index, broadcast = shape_index(spark, tables)
     report: dict = {"files_requested": n}
-    names = None
+    names = oldest = None
     if n is not None:
         chosen = manifest.latest_files(manifest.scan_manifest(read_table(spark, tables, "manifest_lines")), n)
         require_rows(chosen, "translation-export file in the manifest")
         # At most n names: broadcast, so the feed tables are filtered map-side.
         names = F.broadcast(chosen.select("file_name").distinct())
+        oldest = chosen.agg(F.min("file_name")).first()[0]
         arrived = (read_table(spark, tables, "event_lines", ["file_name"]).join(names, "file_name", "left_semi")
                    .unionByName(read_table(spark, tables, "feed_archives", ["file_name"])
                                 .join(names, "file_name", "left_semi")).distinct())
         missing = manifest.missing_feed_files(chosen, arrived)
         report["missing_files_at"] = store.write_rows(missing, "reports", "missing_files")
-    scan = scan_feed(spark, tables, names, lines=lines, archives=archives)
+    scan = scan_feed(spark, tables, names, lines=lines, archives=archives, oldest=oldest)
     report["bad_archives_at"] = store.write_rows(scan.bad_archives, "quarantine", "archives")
-    report["bad_lines_at"] = store.write_rows(quarantine_bad_lines(scan.records, keep_text=True),
+    report["bad_lines_at"] = store.write_rows(quarantine_bad_lines(scan.records, keep_text=True)
+                                              .withColumn("reason", F.lit("wrong field count")),
                                               "quarantine", "lines")
     located, offered = observed(incoming_rows(classified_records(scan.records, index, broadcast)), "offered")
     incoming = store.stage(located, "incoming")
     scan.release()
-    if stored is None:
+    months = None
+    if store.log.partitions():
+        stored = store.read_log()
+        months = touched_months(stored, incoming)
+        stored = stored.where(month_of(F.col("added_at")).isin(*months))
+    elif stored is None:
         stored = spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(LOG_COLUMNS, ["bigint", "timestamp_ntz", "string", "int", "double",
                                                         "double", "bigint", "bigint", "string"])))
     merged = upsert_events(stored, incoming, keep_arrival=True)
-    new_log = store.log.write(merged)
+    new_log = store.log.write(merged, only=months)
     report["rows_offered"] = int(offered.get["rows"])
     report["rows_committed"] = new_log.count()
     report["log_version"] = store.log.versions()[-1]
@@ -104,33 +113,43 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
     return IngestResult(new_log.select(*LOG_COLUMNS), store, report)
 
 
+def touched_months(stored: DataFrame, incoming: DataFrame) -> set[str]:
+    """Months of the log that a merge of ``incoming`` can change: those of its own
+    rows and of the stored rows with the same ids. As many as the calendar has."""
+    ids = bounded_broadcast(incoming.select("event_id").distinct())
+    times = incoming.select("added_at").unionByName(stored.join(ids, "event_id", "left_semi").select("added_at"))
+    return {row[0] for row in times.select(month_of(F.col("added_at"))).distinct().collect()}
+
+
 def _run(spark: SparkSession, tables: str, n: int | None, job: str, rebuild: bool = False,
-         lines: bool = True, archives: bool = True) -> DataFrame:
-    store = Store(spark, new_run_dir(spark, job))
+         lines: bool = True, archives: bool = True, store: Store | None = None) -> DataFrame:
+    """One run into ``store``, where the next run goes on, or into a fresh one."""
+    store = store or Store(spark, new_run_dir(spark, job))
     codes = read_table(spark, tables, "event_codes")
-    init_tables(store, None if rebuild else codes, rebuild=rebuild)
+    init_tables(store, None if rebuild or store.codes.exists() else codes, rebuild=rebuild)
     stored = None if rebuild else read_table(spark, tables, "event_log")
     return ingest_files(spark, tables, store, n, stored, lines, archives).log
 
 
-def ingest_latest_files(spark: SparkSession, tables: str, n: int = manifest.RUN_MODES["default"]) -> DataFrame:
+def ingest_latest_files(spark: SparkSession, tables: str, n: int = manifest.RUN_MODES["default"],
+                        store: Store | None = None) -> DataFrame:
     """Default run: the newest 1,164 manifest files into the stored log."""
-    return _run(spark, tables, n, "ingest")
+    return _run(spark, tables, n, "ingest", store=store)
 
 
-def ingest_hourly(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_hourly(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Hourly heartbeat: the newest 4 files."""
-    return _run(spark, tables, manifest.RUN_MODES["hourly"], "ingest-hourly")
+    return _run(spark, tables, manifest.RUN_MODES["hourly"], "ingest-hourly", store=store)
 
 
-def ingest_daily_repair(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_daily_repair(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Daily repair: the newest 96 files."""
-    return _run(spark, tables, manifest.RUN_MODES["daily_repair"], "ingest-daily")
+    return _run(spark, tables, manifest.RUN_MODES["daily_repair"], "ingest-daily", store=store)
 
 
-def ingest_weekly_catchup(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_weekly_catchup(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Weekly catch-up: the newest 669 files."""
-    return _run(spark, tables, manifest.RUN_MODES["weekly_catchup"], "ingest-weekly")
+    return _run(spark, tables, manifest.RUN_MODES["weekly_catchup"], "ingest-weekly", store=store)
 
 
 def rebuild_log_baseline(spark: SparkSession, tables: str) -> DataFrame:
@@ -160,7 +179,7 @@ def prune_event_log(spark: SparkSession, tables: str, as_of: datetime | None = N
     written as a new version."""
     from geotone.operators.metrics import anchor_value
     log = read_table(spark, tables, "event_log")
-    as_of = as_of if as_of is not None else anchor_value(log)
+    as_of = as_of if as_of is not None else anchor_value(log) or datetime.min + timedelta(days=days)
     store = Store(spark, new_run_dir(spark, "prune"))
     kept = prune_log(log, as_of, days)
     return store.log.write(with_stored_arrival(kept)).select(*LOG_COLUMNS)

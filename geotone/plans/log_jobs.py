@@ -63,6 +63,11 @@ def event_breakdown(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "event_codes"))
 
 
+def country_day_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """When each country's events of the last 30 days happened, by hour of day."""
+    return metrics.country_day_heatmap(_log(spark, root, ["country_code", "added_at"]))
+
+
 def tone_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return metrics.tone_trend_forecast(_log(spark, root, ["country_code", "added_at", "tone"]))
 

@@ -8,15 +8,15 @@ All three steps are attempted; the run fails afterwards if any failed.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotone.operators import metrics, ranking
+from geotone.operators import anomaly, metrics, ranking
 from geotone.operators.merge import LOG_COLUMNS
 from geotone.operators.publish_shapes import LAYER_COLUMNS, refreshed_layer
-from geotone.plans.ingest import ingest_files, init_tables
+from geotone.plans.ingest import ingest_files, init_tables, prune_log
 from geotone.session import new_run_dir
 from geotone.sinks import publish
 from geotone.sinks.store import Store
@@ -42,18 +42,17 @@ class Outcome:
         return self.error is None and self.offered == self.committed
 
 
-def _replace(store: Store, name: str, result: DataFrame, schema: str) -> Outcome:
-    target = store.table(name, schema)
-    rows, obs = publish.observed(result, name)
-    written = target.write(rows)
-    offered = int(obs.get["rows"])
-    return Outcome(name, offered, publish.committed_rows(result, written), written)
+def _replace(store: Store, name: str, result: DataFrame, schema: str | None) -> Outcome:
+    # Computed once: a second computation may add the same numbers in another order.
+    staged = store.stage(result, name)
+    written = store.table(name, schema).write(staged)
+    return Outcome(name, staged.count(), publish.committed_rows(staged, written), written)
 
 
 def refresh_summary(store: Store, log: DataFrame) -> Outcome:
     """Recompute the daily summary; replace the stored and published copies."""
     if log.isEmpty():
-        old = store.summary.read() if store.summary.exists() else None
+        old = store.summary.read() if store.summary.exists() else store.spark.createDataFrame([], SUMMARY_SCHEMA)
         return Outcome("daily_summary", 0, 0, old)
     summary = metrics.daily_summary(log)
     out = _replace(store, "daily_summary", summary, SUMMARY_SCHEMA)
@@ -67,7 +66,7 @@ def refresh_layer(store: Store, layer: DataFrame, log: DataFrame) -> Outcome:
     if log.isEmpty():
         return Outcome("map_layer", 0, 0, layer)
     trailing = metrics.trailing_tone(log.select("country_code", "added_at", "tone"))
-    new_layer = refreshed_layer(layer, trailing)
+    new_layer = store.stage(refreshed_layer(layer, trailing), "map_layer")
     target = store.table("map_layer")
     written = target.write(new_layer.select(*LAYER_COLUMNS))
     codes = log.select("country_code").distinct()
@@ -87,6 +86,14 @@ def refresh_top(store: Store, log: DataFrame, now: datetime) -> Outcome:
     return out
 
 
+def refresh_signals(store: Store, log: DataFrame, codes: DataFrame) -> list[Outcome]:
+    """Replace the published tone z-scores and the event breakdown; an empty log keeps the old ones."""
+    if log.isEmpty():
+        return [Outcome("tone_zscore", 0, 0, None), Outcome("event_breakdown", 0, 0, None)]
+    return [_replace(store, "tone_zscore", anomaly.tone_zscore(log), None),
+            _replace(store, "event_breakdown", metrics.event_breakdown(log, codes), None)]
+
+
 def write_report(store: Store, outcome: Outcome) -> Outcome:
     """Record rows offered and committed for one output next to its table."""
     row = [(outcome.output, outcome.offered, outcome.committed, outcome.ok, outcome.error)]
@@ -163,14 +170,25 @@ def publish_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_refresh_cycle(spark: SparkSession, tables: str, n: int = manifest.RUN_MODES["default"],
-                      now: datetime | None = None) -> DataFrame:
-    """The scheduled run: ingest the newest files, then refresh the three
-    outputs over the new log version. Returns the audit of the outputs."""
-    store = _store(spark, "cycle")
-    init_tables(store, read_table(spark, tables, "event_codes"))
+                      now: datetime | None = None, store: Store | None = None,
+                      keep_days: int | None = None) -> DataFrame:
+    """The scheduled run: ingest the newest files, then refresh the published
+    outputs over the new log version. Returns the audit of the outputs.
+
+    Pass the same ``store`` each time: the run goes on from the log that the last one left.
+    Articles are ranked from the 24 hours before ``now``, by default the clock's time
+    (UTC), so stale articles aren't published as new after an outage. With ``keep_days``
+    older events are pruned from the log.
+    """
+    store = store or _store(spark, "cycle")
+    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    init_tables(store, None if store.codes.exists() else read_table(spark, tables, "event_codes"))
     result = ingest_files(spark, tables, store, n, read_table(spark, tables, "event_log"))
-    log = result.log.select(*LOG_COLUMNS)
+    if keep_days is not None:
+        store.log.write(prune_log(store.read_log(), now, keep_days))
+    log = store.log.read().select(*LOG_COLUMNS) if keep_days is not None else result.log.select(*LOG_COLUMNS)
     outcomes = refresh_all(store, log, read_table(spark, tables, "map_layer"), now)
+    outcomes += [write_report(store, o) for o in refresh_signals(store, log, store.codes.read())]
     return audit_frame(spark, outcomes)
 
 

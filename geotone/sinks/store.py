@@ -13,9 +13,10 @@ Nothing here deletes: dropping a table writes a new, empty version.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.operators.merge import ARRIVAL_TYPE, LOG_COLUMNS
@@ -44,15 +45,34 @@ def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(p.suffix("/" + COMMIT_MARKER)) or fs.exists(p.suffix("/_SUCCESS"))
 
 
-def mark_committed(spark: SparkSession, path: str) -> None:
-    """Write the commit marker once the data files of ``path`` are complete."""
+def mark_committed(spark: SparkSession, path: str, content: str = "") -> None:
+    """Write the commit marker, which may hold a text, once the data files of ``path`` are complete."""
     fs, p = _fs(spark, path)
-    fs.create(p.suffix("/" + COMMIT_MARKER), True).close()
+    out = fs.create(p.suffix("/" + COMMIT_MARKER), True)
+    out.write(content.encode())
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p.suffix("/" + COMMIT_MARKER))
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def month_of(ts: Column) -> Column:
+    """Partition value of a log row's time."""
+    return F.date_format(ts, "yyyy-MM")
 
 
 class SnapshotTable:
     """A table stored as numbered, immutable versions ``v000001-<attempt>``...
 
+    A partitioned table's version lists the folder of each of its partitions, so a
+    new version can write a few and point to the others where they are.
+
     Each write attempt has its own folder; only attempts whose write completed
     count, so a failed attempt is ignored and never needs cleaning up.
     """
@@ -90,12 +110,18 @@ class SnapshotTable:
         return self.read_version(vs[-1])
 
     def read_version(self, v: int) -> DataFrame:
-        reader = self.spark.read
-        if self.schema:
-            extra = f", {self.partition_by} string" if self.partition_by else ""
-            reader = reader.schema(self.schema + extra)
-        df = reader.parquet(self.version_path(v))
-        return df.drop(self.partition_by) if self.partition_by else df
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        if not self.partition_by:
+            return reader.parquet(self.version_path(v))
+        folders = self.partitions(v)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders.values()])
+
+    def partitions(self, v: int | None = None) -> dict[str, str]:
+        """Partition value to folder, of one version or the newest (none without a version)."""
+        v = v if v is not None else max(self.versions(), default=None)
+        return json.loads(read_marker(self.spark, self.version_path(v))) if v is not None else {}
 
     def read_all(self) -> DataFrame:
         """Every committed version together, for append-style tables."""
@@ -105,9 +131,11 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return reader.parquet(*[f"{self.path}/{name}" for _, name in sorted(folders.items())])
 
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+    def write(self, df: DataFrame, version: int | None = None, only: set[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
+        ``only`` names the partitions that ``df`` replaces; the newest version's others stay.
+
         ``version`` pins the number (a streaming batch writes the version of
         its batch id); when that version is already committed, nothing is
         written, which makes a replayed batch harmless.
@@ -117,14 +145,21 @@ class SnapshotTable:
             version = (vs[-1] if vs else 0) + 1
         elif version in self.versions():
             return self.read_version(version)
-        path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        kept = {k: f for k, f in self.partitions().items() if k not in only} if only is not None else {}
+        name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{name}"
         if self.partition_by == "added_month":
-            df = df.withColumn("added_month", F.date_format("added_at", "yyyy-MM"))
+            # One task or a few write each month, so a version has few files.
+            df = df.withColumn("added_month", month_of(F.col("added_at"))).hint("rebalance", "added_month")
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(path)
-        mark_committed(self.spark, path)
+        if self.partition_by:
+            fs, p = _fs(self.spark, path)
+            folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+            kept |= {f.partition("=")[2]: f"{name}/{f}" for f in folders if f.startswith(f"{self.partition_by}=")}
+        mark_committed(self.spark, path, json.dumps(kept))
         return self.read_version(version)
 
     def write_empty(self, version: int | None = None) -> DataFrame:
@@ -165,6 +200,7 @@ class Store:
         return path
 
 
+
 def replace_table(df: DataFrame, table: SnapshotTable) -> DataFrame | None:
     """Replace a table by a computed result; an empty result keeps the old rows.
 

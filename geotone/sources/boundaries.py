@@ -28,15 +28,15 @@ def geometry_parts(geometry: Column) -> Column:
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """All shapes with parsed parts and a ``valid`` code flag.
 
-    Columns: ``shape_id, country_code, country_name, valid, parts``.
+    Columns: ``shape_id, country_code, country_name, valid, parts``. ``parts`` is
+    NULL where the geometry can't be read; such a shape contains no point.
     """
     return (shapes.select(
         "shape_id",
         F.col("iso").alias("country_code"),
         F.col("country").alias("country_name"),
         valid_country_code(F.col("iso")).alias("valid"),
-        geometry_parts(F.col("geometry")).alias("parts"))
-        .where(F.col("parts").isNotNull()))
+        geometry_parts(F.col("geometry")).alias("parts")))
 
 
 def filter_country_codes(boundaries: DataFrame, column: str = "country_code") -> DataFrame:

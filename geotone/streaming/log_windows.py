@@ -18,7 +18,9 @@ LOG_FILE_SCHEMA = ("event_id bigint, added_at timestamp_ntz, country_code string
                    "tone double, goldstein double, num_sources bigint, num_articles bigint, "
                    "source_url string")
 WINDOW_SCHEMA = "country_code string, window_start timestamp_ntz, events bigint, avg_tone double"
-FILES_PER_BATCH = 4
+FILES_PER_BATCH = 200
+# The file source skips files much older than the newest; late files count too.
+MAX_FILE_AGE = "36500d"
 
 
 class WindowedToneStream:
@@ -35,7 +37,7 @@ class WindowedToneStream:
 
     def aggregated(self) -> DataFrame:
         events = (self.spark.readStream.schema(LOG_FILE_SCHEMA)
-                  .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.source))
+                  .option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(self.source))
         w = F.window("added_at", self.length, self.slide) if self.slide else F.window("added_at", self.length)
         return (events.groupBy("country_code", w.alias("w"))
                 .agg(F.count(F.lit(1)).alias("events"), F.avg("tone").alias("avg_tone"))
