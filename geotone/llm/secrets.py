@@ -46,14 +46,14 @@ FINDINGS = LEDGER + ", start long, end long"
 
 def _matches(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``blob, kind, version, start, end`` of each rule's matches, in code points,
-    for blobs whose ``kinds`` name the rule. Each text is read once."""
+    for blobs whose ``rules`` name the rule. Each text is read once."""
     def searched(number: int, rule: Rule) -> Column:
         pattern = F.lit(rule.pattern)
         found = F.struct(F.lit(number).alias("rule"),
                          F.regexp_extract_all("text", pattern, F.lit(0)).alias("whole"),
                          F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("part"),
                          F.split("text", rule.pattern, -1).alias("gap"))
-        return F.when(F.array_contains("kinds", rule.kind) & F.col("text").rlike(rule.pattern), found)
+        return F.when(F.array_contains("rules.kind", rule.kind) & F.col("text").rlike(rule.pattern), found)
 
     found = (blobs.select("blob", F.explode(F.array(*[searched(i, r) for i, r in enumerate(rules)])).alias("f"))
              .where(F.col("f").isNotNull()))
@@ -81,21 +81,19 @@ def scan_blobs(files: DataFrame, ledger: DataFrame | None = None, path_col: str
     ``ledger`` next time. NULL text counts as empty. Several versions
     of a file are several rows with the same path.
     """
-    spark = files.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     paths = files.select(F.col(path_col).alias("path"), F.sha2(text, 256).alias("blob")).checkpoint()
-    kinds = spark.createDataFrame([(r.kind, r.version) for r in rules], "kind string, version int")
-    # Each blob is read at the least of its paths. The rule list is a few rows.
+    versions = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
+    # Each blob is read at the least of its paths.
     blobs = paths.groupBy("blob").agg(F.min(F.struct("path")).alias("at"))
-    unseen = blobs.select("blob", F.col("at.path").alias("at")).crossJoin(F.broadcast(kinds))
+    unseen = blobs.select("blob", F.col("at.path").alias("at"), F.inline(versions))
     if ledger is not None:
         unseen = unseen.join(ledger, ["blob", "kind", "version"], "left_anti")
-    todo = unseen.groupBy("at", "blob").agg(F.collect_set("kind").alias("kinds")).checkpoint()
+    todo = unseen.groupBy("at", "blob").agg(F.collect_set(F.struct("kind", "version")).alias("rules")).checkpoint()
     texts = files.select(F.col(path_col).alias("path"), text.alias("text")).where("text <> ''")
     held = (texts.join(bounded_broadcast(todo), F.col("path").eqNullSafe(F.col("at")))
             .where(F.sha2("text", 256) == F.col("blob")))
-    scanned = todo.select("blob", F.explode("kinds").alias("kind")).join(F.broadcast(kinds), "kind")
-    return paths, scanned.select("blob", "kind", "version"), _matches(held, rules)
+    return paths, todo.select("blob", F.inline("rules")), _matches(held, rules)
 
 
 def span_list(spans: Column) -> Column:

@@ -65,15 +65,23 @@ class Lattice:
         return np.where(usable, self.chance[np.minimum(self.first[node][:, None] + number, len(self.chance) - 1)], 0.0)
 
 
+@dataclass
 class PieceModel:
-    """The pieces of a SentencePiece model file and their log-probabilities.
+    """The pieces of a SentencePiece model and their log-probabilities.
 
-    Unigram models bring their own. BPE models only rank their pieces, so piece
-    number ``r`` gets a probability in proportion to ``1 / (r + 10)``. Characters without
-    a piece are spelt in byte pieces.
+    ``levels`` has, per length, hashes of all prefixes of pieces, and the piece that ends there
+    (-1: none) with its score. Characters without a piece are spelt in byte pieces.
     """
 
-    def __init__(self, path: str, ranked: bool = True):
+    texts: list[bytes]
+    first_byte: int
+    byte_score: float
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def load(cls, path: str, ranked: bool = True) -> PieceModel:
+        """Read a model file. Unigram models bring probabilities. BPE models only rank their
+        pieces (``ranked``), so piece number ``r`` gets one in proportion to ``1 / (r + 10)``."""
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
@@ -82,27 +90,24 @@ class PieceModel:
         if len(byte_ids) != 256:
             raise ValueError("the model needs byte pieces to spell unknown characters")
         words = [i for i in ids if i not in special and not model.is_byte(i)]
-        self.first_byte = byte_ids[0]
-        self.texts = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        texts = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for value, i in enumerate(byte_ids):
-            self.texts[i] = bytes([value])
+            texts[i] = bytes([value])
         odds = {i: 1 / (r + 10) if ranked else np.exp(model.get_score(i)) for r, i in enumerate(words)}
         total = sum(odds.values())
-        self.byte_score = np.log(min(odds.values()) / total) - 2
-        # Per length: hashes of all prefixes of pieces, and the piece that ends there (-1: none) with its score.
-        self.width = max(len(model.id_to_piece(i)) for i in words)
-        levels: list[dict[int, tuple[int, float]]] = [{} for _ in range(self.width)]
+        known: list[dict[int, tuple[int, float]]] = [{} for _ in range(max(len(model.id_to_piece(i)) for i in words))]
         for i in words:
             h, piece = 0, model.id_to_piece(i)
             for depth, c in enumerate(piece):
                 h = (h * int(MIXER) + ord(c) + 1) % (1 << 64)
-                levels[depth].setdefault(h, (-1, -np.inf))
-            levels[len(piece) - 1][h] = (i, float(np.log(odds[i] / total)))
-        self.levels = []
-        for level in levels:
+                known[depth].setdefault(h, (-1, -np.inf))
+            known[len(piece) - 1][h] = (i, float(np.log(odds[i] / total)))
+        levels = []
+        for level in known:
             keys = sorted(level)
-            self.levels.append((np.array(keys, np.uint64), np.array([level[k][0] for k in keys], np.int32),
-                                np.array([level[k][1] for k in keys])))
+            levels.append((np.array(keys, np.uint64), np.array([level[k][0] for k in keys], np.int32),
+                           np.array([level[k][1] for k in keys])))
+        return cls(texts, byte_ids[0], float(np.log(min(odds.values()) / total) - 2), levels)
 
     def lattice(self, chunks: list[str]) -> Lattice:
         """All pieces that can follow at each character of the chunks, with their chances."""
@@ -285,11 +290,13 @@ def sample_segmentations(docs: DataFrame, model_path: str | None = None, id_col:
     samples. The model file is read here, once; by default it is ``piece_bpe_32k.model`` in
     the folder that TOKENIZER_DIR names.
     """
-    model = PieceModel(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Plain values: executors need no installed copy of this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     kind = dict(docs.dtypes)[id_col]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = PieceModel(**shared.value)
         for batch in batches:
             texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy(zero_copy_only=False)
             begin = 0
@@ -301,7 +308,7 @@ def sample_segmentations(docs: DataFrame, model_path: str | None = None, id_col:
                 rows = np.array([i for i in range(begin, end) if texts[i]], np.int64)
                 blank = np.array([i for i in range(begin, end) if not texts[i]], np.int64)
                 at, rank, likely, included, count, ids = (
-                    sample_batch(shared.value, [texts[i] for i in rows], keys[rows], k) if len(rows)
+                    sample_batch(model, [texts[i] for i in rows], keys[rows], k) if len(rows)
                     else (np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2 + (np.empty(0, np.int64),) * 2)
                 at = np.concatenate([rows[at], blank])
                 pad = np.zeros(len(blank))
