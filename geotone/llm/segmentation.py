@@ -213,7 +213,7 @@ def sample_batch(model: PieceModel, texts: list[str], keys: np.ndarray, k: int)
         logs = np.log(p)
         sums = np.cumsum(logs)
         first = np.flatnonzero(np.diff(of, prepend=-1))
-        last = np.append(first[1:], len(at)) - 1
+        last = np.append(first[1:], len(at))[:len(first)] - 1
         before = np.zeros(docs)
         before[of[first]] = sums[first] - logs[first]
         likely = np.full(docs, np.nan)
