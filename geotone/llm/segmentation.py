@@ -38,7 +38,7 @@ class Lattice:
     """Pieces that can follow at each character, those of one character together.
 
     ``chance`` sums to one over a character's pieces, ``upto`` is its running sum.
-    A negative ``piece`` is a character to spell in bytes.
+    A negative ``piece`` is a character to spell in bytes: minus one less its code point.
     """
 
     begins: np.ndarray
@@ -131,7 +131,7 @@ class PieceModel:
                 single[at[whole]] = True
         spelt = np.flatnonzero(~single)
         size = 1 + sum((points[spelt] > most).astype(int) for most in (0x7F, 0x7FF, 0xFFFF))
-        found.append((spelt, np.ones(len(spelt), int), -points[spelt], self.byte_score * size))
+        found.append((spelt, np.ones(len(spelt), int), -1 - points[spelt], self.byte_score * size))
         start, length, piece, score = (np.concatenate(x) for x in zip(*found))
         # Characters by distance from their chunk's end; long pieces, the likelier ones, first.
         order = np.lexsort((-length, start, left[start]))
@@ -264,7 +264,7 @@ def sample_batch(model: PieceModel, texts: list[str], keys: np.ndarray, k: int)
         rows = np.flatnonzero(s["active"])
         ids = words.piece[s["edge"]]
         spelt = np.flatnonzero(ids < 0)
-        points = -ids[spelt]
+        points = -1 - ids[spelt]
         letters = [chr(c).encode("utf-8", "surrogatepass") for c in np.where(points == ord(LITERAL), ord(SPACE), points)]
         size = np.ones(len(ids), np.int64)
         size[spelt] = [len(b) for b in letters]
