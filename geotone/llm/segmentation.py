@@ -8,7 +8,7 @@ is drawn for whole sets of paths ("this prefix, then any other piece"), the set
 with the largest value holds the next sample, and only that set is split.
 
 Pieces never cross the start of a word, so each distinct word's part of the lattice is
-built once per batch. All documents of a batch advance together in array operations.
+built once and kept for later batches. All documents of a batch advance together in array operations.
 Random numbers depend only on the row's key, the sample and the place in the text,
 so a rerun or another partitioning gives the same segmentations.
 """
@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ SPACE = "▁"
 #: Stands for a literal "▁" of the text, which pieces use for a space; no valid text holds it.
 LITERAL = "\udc81"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-BATCH_CHARS = 3_000_000
+#: Characters of texts in a batch, and of distinct chunks to remember between batches.
+BATCH_CHARS, CHUNK_CHARS = 3_000_000, 2_000_000
 MIXER, STRIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA0761D6478BD642F)
 
 
@@ -58,6 +60,11 @@ class Lattice:
             behind = behind[self.upto[edge[behind]] < point[behind]]
         return edge
 
+    def joined(self, other: Lattice) -> Lattice:
+        """This lattice followed by the other's characters."""
+        return Lattice(np.append(self.begins, other.begins + len(self.first)), np.append(self.first, other.first + np.int32(len(self.piece))),
+                       *[np.append(getattr(self, n), getattr(other, n)) for n in ("choices", "length", "piece", "chance", "upto")])
+
     def allowed(self, node: np.ndarray, banned: np.ndarray) -> np.ndarray:
         """Chances of each character's pieces as rows, 0 for those whose bit is set in ``banned``."""
         number = np.arange(max(1, self.choices[node].max(initial=0)))
@@ -134,7 +141,7 @@ class PieceModel:
         found.append((spelt, np.ones(len(spelt), int), -1 - points[spelt], self.byte_score * size))
         start, length, piece, score = (np.concatenate(x) for x in zip(*found))
         # Characters by distance from their chunk's end; long pieces, the likelier ones, first.
-        order = np.lexsort((-length, start, left[start]))
+        order = np.argsort((left[start] * len(points) + start) * (len(self.levels) + 1) - length)
         start, length, piece, score = start[order], length[order], piece[order].astype(np.int32), score[order]
         first = np.flatnonzero(np.diff(start, prepend=-1))
         bounds = np.searchsorted(left[start[first]], np.arange(1, left.max(initial=0) + 2))
@@ -159,6 +166,29 @@ class PieceModel:
         return b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
+class KnownChunks:
+    """Chunks met so far, numbered, and their lattice; each is worked out once.
+
+    Past ``CHUNK_CHARS`` characters all are forgotten, which bounds memory.
+    """
+
+    def __init__(self, model: PieceModel):
+        self.model, self.numbers, self.spans, self.lattice = model, {}, np.empty(0, np.int64), None
+
+    def look_up(self, texts: list[str]) -> np.ndarray:
+        """Numbers of all chunks of the texts, in order."""
+        if self.spans.sum() > CHUNK_CHARS:
+            self.__init__(self.model)
+        known, before, chunks = self.numbers, len(self.numbers), []
+        for text in texts:
+            chunks += [known.setdefault(c, len(known)) for c in CHUNK.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))]
+        if new := list(islice(known, before, None)):
+            built = self.model.lattice(new)
+            self.lattice = self.lattice.joined(built) if self.lattice else built
+            self.spans = np.append(self.spans, [len(c) for c in new])
+        return np.array(chunks)
+
+
 def _chance(seeds: np.ndarray, stream: int) -> np.ndarray:
     """Uniform numbers in (0, 1), one per seed and stream."""
     x = seeds + np.uint64(stream * 0xD1B54A32D192ED03 % (1 << 64))
@@ -167,17 +197,11 @@ def _chance(seeds: np.ndarray, stream: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 + 2.0 ** -54
 
 
-def sample_batch(model: PieceModel, texts: list[str], keys: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def sample_batch(known: KnownChunks, texts: list[str], keys: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Up to ``k`` segmentations of each non-empty text: row number, rank, log-probability,
     log inclusion, number of pieces, and all pieces in that order."""
-    known: dict[str, int] = {}
-    chunks: list[int] = []
-    for text in texts:
-        chunks += [known.setdefault(c, len(known)) for c in CHUNK.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))]
-    distinct = list(known)
-    words = model.lattice(distinct)
-    chunk = np.array(chunks)
-    span = np.array([len(c) for c in distinct])[chunk]
+    chunk = known.look_up(texts)
+    words, span = known.lattice, known.spans[chunk]
     word_at = np.cumsum(span) - span
     sizes = np.array([len(t) + 1 for t in texts])
     doc_at = np.cumsum(sizes) - sizes
@@ -213,11 +237,10 @@ def sample_batch(model: PieceModel, texts: list[str], keys: np.ndarray, k: int)
         logs = np.log(p)
         sums = np.cumsum(logs)
         first = np.flatnonzero(np.diff(of, prepend=-1))
-        last = np.append(first[1:], len(at))[:len(first)] - 1
         before = np.zeros(docs)
         before[of[first]] = sums[first] - logs[first]
         likely = np.full(docs, np.nan)
-        likely[of[last]] = sums[last] - before[of[last]]
+        likely[of[first]] = np.add.reduceat(logs, first) if len(first) else 0.0
         # The rest: paths that agree up to here and then take a piece that is not banned.
         bans = np.int64(1) << (edge - words.first[node[at]]).astype(np.int64)
         rest = 1 - p
@@ -269,7 +292,7 @@ def sample_batch(model: PieceModel, texts: list[str], keys: np.ndarray, k: int)
         size = np.ones(len(ids), np.int64)
         size[spelt] = [len(b) for b in letters]
         ids = np.repeat(ids, size)
-        ids[ids < 0] = np.frombuffer(b"".join(letters), np.uint8).astype(np.int32) + model.first_byte
+        ids[ids < 0] = np.frombuffer(b"".join(letters), np.uint8).astype(np.int32) + known.model.first_byte
         pieces = np.bincount(s["of"], weights=size, minlength=docs).astype(np.int64)[rows]
         gap = s["likely"][rows] - best[rows]
         with np.errstate(over="ignore", divide="ignore"):
@@ -296,7 +319,7 @@ def sample_segmentations(docs: DataFrame, model_path: str | None = None, id_col:
     kind = dict(docs.dtypes)[id_col]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(**shared.value)
+        known = KnownChunks(PieceModel(**shared.value))
         for batch in batches:
             texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy(zero_copy_only=False)
             begin = 0
@@ -308,7 +331,7 @@ def sample_segmentations(docs: DataFrame, model_path: str | None = None, id_col:
                 rows = np.array([i for i in range(begin, end) if texts[i]], np.int64)
                 blank = np.array([i for i in range(begin, end) if not texts[i]], np.int64)
                 at, rank, likely, included, count, ids = (
-                    sample_batch(model, [texts[i] for i in rows], keys[rows], k) if len(rows)
+                    sample_batch(known, [texts[i] for i in rows], keys[rows], k) if len(rows)
                     else (np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2 + (np.empty(0, np.int64),) * 2)
                 at = np.concatenate([rows[at], blank])
                 pad = np.zeros(len(blank))

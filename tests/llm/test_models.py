@@ -86,7 +86,8 @@ def test_segmentations_spell_their_texts(spark):
         assert len({tuple(r.pieces) for r in mine}) == len(mine) == (3 if len(text or "") > 1 and text.isascii() else len(mine))
         assert all(r.log_prob <= 1e-9 and r.log_inclusion <= 1e-9 for r in mine)
     again = segmentation.sample_segmentations(docs.repartition(5), PIECES, k=3).collect()
-    assert Counter(map(str, again)) == Counter(map(str, rows))
+    exact = lambda found: Counter((r.doc_id, r["sample"], round(r.log_prob, 6), tuple(r.pieces)) for r in found)
+    assert exact(again) == exact(rows)
     assert segmentation.sample_segmentations(docs.where(F.lit(False)), PIECES).isEmpty()
 
 
@@ -94,7 +95,7 @@ def test_samples_follow_the_distribution_without_replacement():
     """Every segmentation of a short text, enumerated: first draws follow their chances, second ones those that remain."""
     model = segmentation.PieceModel.load(PIECES)
     keys = np.random.default_rng(1).integers(0, 1 << 62, 40_000)
-    rows, rank, likely, _, count, ids = segmentation.sample_batch(model, ["then"] * len(keys), keys, 2)
+    rows, rank, likely, _, count, ids = segmentation.sample_batch(segmentation.KnownChunks(model), ["then"] * len(keys), keys, 2)
     ends = np.cumsum(count)
     drawn = [tuple(ids[e - c:e]) for e, c in zip(ends, count)]
     chance = {d: math.exp(p) for d, p in zip(drawn, likely)}
