@@ -73,7 +73,7 @@ def test_run_writes_quarantine_and_report(spark, sf001):
     rep = result.report
     assert rep["rows_committed"] == result.log.count() and rep["rows_offered"] > 0
     assert spark.read.parquet(rep["bad_lines_at"]).count() > 0
-    assert set(spark.read.parquet(rep["bad_lines_at"]).columns) == {"file_name", "line_no", "field_count", "line"}
+    assert set(spark.read.parquet(rep["bad_lines_at"]).columns) == {"file_name", "line_no", "field_count", "line", "reason"}
     assert spark.read.parquet(rep["bad_archives_at"]).count() >= 1
     assert os.path.isdir(rep["missing_files_at"])
 

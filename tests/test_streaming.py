@@ -106,7 +106,7 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     stream.process_batch(batch, 0)
     again = (rows(stream.final_log()), sorted(tuple(r) for r in stream.final_summary().collect()),
              stream.quarantined().count(), stream.delta.versions())
-    assert again == first and first[3] == [0, 1]
+    assert again == first and first[3] == [0, 2]
 
 
 def test_slot_zscores_equal_row_zscores(spark, data_root):
