@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, fields
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ SPACE = "▁"
 #: Stands for a literal "▁" of the text, which pieces use for a space; no valid text holds it.
 LITERAL = "\udc81"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Characters of texts in a batch, and of distinct chunks to remember between batches.
-BATCH_CHARS, CHUNK_CHARS = 3_000_000, 2_000_000
+#: Characters of texts in a batch (few enough for a processor's cache), and of distinct chunks to remember between batches.
+BATCH_CHARS, CHUNK_CHARS = 300_000, 2_000_000
 MIXER, STRIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA0761D6478BD642F)
 
 
@@ -60,11 +61,6 @@ class Lattice:
             behind = behind[self.upto[edge[behind]] < point[behind]]
         return edge
 
-    def joined(self, other: Lattice) -> Lattice:
-        """This lattice followed by the other's characters."""
-        return Lattice(np.append(self.begins, other.begins + len(self.first)), np.append(self.first, other.first + np.int32(len(self.piece))),
-                       *[np.append(getattr(self, n), getattr(other, n)) for n in ("choices", "length", "piece", "chance", "upto")])
-
     def allowed(self, node: np.ndarray, banned: np.ndarray) -> np.ndarray:
         """Chances of each character's pieces as rows, 0 for those whose bit is set in ``banned``."""
         number = np.arange(max(1, self.choices[node].max(initial=0)))
@@ -166,6 +162,23 @@ class PieceModel:
         return b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
+class GrowingArray:
+    """Values that are added to at the end; room doubles, so each value is copied about twice at most."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1024, kind), 0
+
+    def add(self, values: np.ndarray) -> np.ndarray:
+        """All values so far, the new ones last."""
+        begin, self.size = self.size, self.size + len(values)
+        if self.size > len(self.room):
+            grown = np.empty(max(2 * len(self.room), self.size), self.room.dtype)
+            grown[:begin] = self.room[:begin]
+            self.room = grown
+        self.room[begin:self.size] = values
+        return self.room[:self.size]
+
+
 class KnownChunks:
     """Chunks met so far, numbered, and their lattice; each is worked out once.
 
@@ -173,19 +186,30 @@ class KnownChunks:
     """
 
     def __init__(self, model: PieceModel):
-        self.model, self.numbers, self.spans, self.lattice = model, {}, np.empty(0, np.int64), None
+        self.model, self.numbers = model, defaultdict(count().__next__)
+        self.spans, self.lattice, self.columns = np.empty(0, np.int64), None, {}
+
+    def learn(self, chunks: list[str]) -> None:
+        """Put the characters of new chunks behind those known."""
+        new = self.model.lattice(chunks)
+        if self.lattice:
+            new.begins += len(self.lattice.first)
+            new.first += np.int32(len(self.lattice.piece))
+        for column in [f.name for f in fields(Lattice)]:
+            values = getattr(new, column)
+            setattr(new, column, self.columns.setdefault(column, GrowingArray(values.dtype)).add(values))
+        self.lattice = new
+        self.spans = np.append(self.spans, [len(c) for c in chunks])
 
     def look_up(self, texts: list[str]) -> np.ndarray:
         """Numbers of all chunks of the texts, in order."""
         if self.spans.sum() > CHUNK_CHARS:
             self.__init__(self.model)
-        known, before, chunks = self.numbers, len(self.numbers), []
+        before, chunks = len(self.numbers), []
         for text in texts:
-            chunks += [known.setdefault(c, len(known)) for c in CHUNK.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))]
-        if new := list(islice(known, before, None)):
-            built = self.model.lattice(new)
-            self.lattice = self.lattice.joined(built) if self.lattice else built
-            self.spans = np.append(self.spans, [len(c) for c in new])
+            chunks += map(self.numbers.__getitem__, CHUNK.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)))
+        if new := list(islice(self.numbers, before, None)):
+            self.learn(new)
         return np.array(chunks)
 
 
