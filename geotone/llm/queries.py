@@ -84,7 +84,9 @@ def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = new_run_dir(spark, "captures")
     warc.write_captures(read_table(spark, tables, "pages", ["page_id", "url", "html"]), path)
-    captures = warc.assemble_captures(warc.read_records(spark, path, payloads=False))
+    # Joined several times below: stored, so that the archives are unpacked once.
+    records = warc.read_records(spark, path, payloads=False).checkpoint()
+    captures = warc.assemble_captures(records)
     found = captures.select(
         "capture_id", F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), "response.payload_bytes",
         "response.payload_digest", "response.record_type", F.col("response.refers_to").alias("first_id")).checkpoint()
