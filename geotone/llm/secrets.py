@@ -33,11 +33,20 @@ class Rule:
     version: int = 1
 
 
+#: A private key from its BEGIN line through its END line. Where that is missing: through its
+#: headers and base64 lines, of which only the last is short. Line ends may be spelt as escapes.
+_BREAK = r"""(?:[\s"'>#*]|\\[nr])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+)*+"
+    rf"(?:(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}})++(?:(?<!=){_BREAK}[A-Za-z0-9+/]++={{0,2}})?)?)")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("pem", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("pem", PRIVATE_KEY, version=2),
 )
 
 LEDGER = "blob string, kind string, version int"
