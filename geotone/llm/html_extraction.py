@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from geotone.llm.labelled_pages import MAIN, OTHER, labelled_pages
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role|itemprop|aria-label|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Elements whose content holds no tags: without an end tag they reach to the end of the page.
+RAW = frozenset("script style textarea title iframe".split())
 #: Elements whose content is not text of the page, up to their end tag.
-UNSEEN = frozenset("script style noscript template textarea title svg math iframe object select canvas".split())
+UNSEEN = RAW | frozenset("noscript template svg object select canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand in a line of text; every other element starts and ends a block.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark math meter picture q rp rt ruby
-    s samp small span strike strong sub sup time tt u var wbr input""".split())
+    s samp small span strike strong sub sup time tt u var wbr input
+    annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts
+    mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
 #: What an opening tag closes, and the elements that it does not look beyond.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -62,6 +66,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
     parts: list[str] = []
     linked = at = 0
     in_link = False
+    endless: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked
@@ -85,9 +90,14 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if not tag:
             continue
         if tag in UNSEEN and not closing:
-            if not (attributes or "").endswith("/"):
+            if not (attributes or "").endswith("/") and tag not in endless:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if end:
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(page)
+                else:
+                    endless.add(tag)
             continue
         if tag in INLINE:
             in_link = (not closing) if tag == "a" else in_link

@@ -150,6 +150,17 @@ def test_main_text_of_odd_pages(spark):
     assert text[4] == text[5] == "Title & more\n\nFirst line of a long enough story, with words.\n\nSecond <b> boldtext here."
 
 
+def test_formulas_and_unclosed_elements_keep_the_article():
+    texts = lambda page: [b.text for b in html_extraction.leaf_blocks(page)]
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    assert texts(f"<p>Energy is {formula} at rest.</p><p>Next</p>") == ["Energy is E=mc2 at rest.", "Next"]
+    for tag in ("svg", "object", "canvas", "select", "noscript", "template", "math"):
+        assert texts(f"<p>One</p><{tag} id=a><p>Two</p><{tag}><p>Three</p>") == ["One", "Two", "Three"]
+    for tag in ("svg", "object", "canvas", "select", "script", "style"):
+        assert texts(f"<p>One</p><{tag}>unseen</{tag}><p>Two</p>") == ["One", "Two"]
+    assert texts("<p>One</p><script>x = '<p>Two</p>'") == ["One"]
+
+
 def test_main_texts_of_stored_pages(spark, data_root):
     """The stored pages keep their article in one element, which gives the wanted text."""
     folder = f"{data_root}/sf0.01"
