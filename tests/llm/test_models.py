@@ -68,6 +68,12 @@ def test_chances_of_next_words_sum_to_one(spark):
     assert np.allclose(totals, plainly) and np.allclose(totals, 1, atol=0.1)
 
 
+def test_common_words_are_counted_in_every_document(spark):
+    text = F.when(F.col("id") % 400 == 0, F.repeat(F.concat(F.lit("w"), F.col("id"), F.lit(" ")), 50)).otherwise("x")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert set(pitman_yor.common_words(docs, 31)) == {b"x", *(b"w%d" % i for i in range(0, 12_000, 400))}
+
+
 def test_scores_without_training_rows(spark):
     docs = docs_of(spark, ["a b", None, ""])
     found = pitman_yor.score_texts(docs, docs.where(F.lit(False))).collect()
