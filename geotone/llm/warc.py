@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.functions.joins import bounded_broadcast
+from geotone.session import new_run_dir
 
 CRLF = "\r\n"
 RECORDS_PER_FILE = 15_000
@@ -32,14 +33,16 @@ RECORD = ("record_id string, record_type string, target_uri string, concurrent_t
 
 
 def first_payloads(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """``id, first``: for every page whose payload an earlier id already has, that id.
+    """``row, first``: for every row whose payload an earlier one already has, that one's ``row``.
 
-    ``pages`` has ``id`` and ``payload``; payloads under ``least_bytes`` never repeat another.
+    ``pages`` has ``row``, ``id`` and ``payload``. Earlier is the lesser id, then the lesser row;
+    NULL ids come last. Payloads under ``least_bytes`` never repeat another.
     """
     sums = (pages.where(F.octet_length("payload") >= least_bytes)
-            .select("id", F.sha2(F.col("payload").cast("binary"), 256).alias("digest")).checkpoint())
-    firsts = sums.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return sums.join(firsts, "digest").where("id <> first").select("id", "first")
+            .select("row", "id", F.sha2(F.col("payload").cast("binary"), 256).alias("digest")).checkpoint())
+    earliest = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row"))["row"]
+    firsts = sums.groupBy("digest").agg(earliest.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return sums.join(firsts, "digest").where("row <> first").select("row", "first")
 
 
 def _record(kind: Column | str, record: Column, block: Column, *headers: tuple[str, Column]) -> Column:
@@ -53,24 +56,29 @@ def _record(kind: Column | str, record: Column, block: Column, *headers: tuple[s
 
 def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", date: str = "2025-01-01T00:00:00Z", least_bytes: int = 100) -> None:
-    """Write a request, a response or revisit, and a metadata record for every page.
+    """Write a request, a response or revisit, and a metadata record for every row of ``pages``.
 
-    A NULL payload is empty. A NULL URL leaves the target header out; line ends in
-    a URL are removed. Rows that repeat id, URL and payload are one capture.
+    A NULL payload is empty. A NULL URL leaves the target header out, a NULL id the page-id
+    field; line ends in a URL are removed. Rows may repeat: each is a capture of its own.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     url = F.regexp_replace(url_col, r"[\r\n]", "")
-    rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), payload.alias("payload"))
+    # Records are named by row numbers. Storing the rows keeps those the same each time they are
+    # read; page texts take far less room compressed than in a checkpoint.
+    numbered = new_run_dir(pages.sparkSession, "numbered-pages")
+    (pages.select(F.col(id_col).alias("id"), url.alias("url"), payload.alias("payload"))
+     .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(numbered))
+    rows = pages.sparkSession.read.parquet(numbered)
     revisits = first_payloads(rows, least_bytes)
-    rows = rows.join(bounded_broadcast(revisits), "id", "left")
+    rows = rows.join(bounded_broadcast(revisits), "row", "left")
 
     def name(kind: str, of: str) -> Column:
-        h = F.md5(F.concat_ws("/", F.lit(kind), F.coalesce(F.col(of).cast("string"), F.lit("none"))))
+        h = F.md5(F.concat_ws("/", F.lit(path), F.lit(kind), F.col(of).cast("string")))
         parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
         return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
     again = F.col("first").isNotNull()
-    main, when = name("response", "id"), ("WARC-Date", F.lit(date))
+    main, when = name("response", "row"), ("WARC-Date", F.lit(date))
     target = ("WARC-Target-URI", F.col("url"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.octet_length("payload"), F.lit(CRLF * 2))
@@ -81,10 +89,11 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         ("WARC-Refers-To", F.when(again, name("response", "first"))),
         ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))
     asked = F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{CRLF * 2}"))
-    request = _record("request", name("request", "id"), asked, when, target, ("WARC-Concurrent-To", main),
+    request = _record("request", name("request", "row"), asked, when, target, ("WARC-Concurrent-To", main),
                       ("Content-Type", F.lit("application/http; msgtype=request")))
-    metadata = _record("metadata", name("metadata", "id"), F.concat(F.lit("page-id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(CRLF)),
-                       when, target, ("WARC-Concurrent-To", name("request", "id")), ("Content-Type", F.lit("application/warc-fields")))
+    page = F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit(CRLF)), F.lit(""))
+    metadata = _record("metadata", name("metadata", "row"), page,
+                       when, target, ("WARC-Concurrent-To", name("request", "row")), ("Content-Type", F.lit("application/warc-fields")))
     (rows.select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", CRLF * 2).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

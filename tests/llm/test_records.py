@@ -43,6 +43,19 @@ def test_captures_keep_their_bytes(spark):
     assert by_page[4].response.record_type == "revisit" and by_page[4].response.refers_to == by_page[3].capture_id
 
 
+def test_every_row_has_a_capture(spark):
+    """Repeated rows, one id with several texts, and rows without an id."""
+    long = "same text " * 20
+    rows = [(1, "u", "one"), (1, "u", "two"), (1, "u", "one"), (2, "u", long), (2, "u", long), (None, "u", long), (None, None, "x"), (None, None, None), (3, "v", long)]
+    folder = new_run_dir(spark, "test-repeated-pages")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = queries.archived_captures(spark, folder).collect()
+    size = len(long)
+    assert Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == Counter([
+        (1, 3, "response", None), (1, 3, "response", None), (1, 3, "response", None), (2, size, "response", None), (2, size, "revisit", 2),
+        (None, size, "revisit", 2), (None, 1, "response", None), (None, 0, "response", None), (3, size, "revisit", 2)])
+
+
 def test_records_join_through_each_other(spark):
     rows = [("r1", "response", []), ("q1", "request", ["r1"]), ("m1", "metadata", ["q1"]), ("r2", "response", ["q2"]), ("q2", "request", []), ("alone", "metadata", ["gone"])]
     records = spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")
