@@ -6,10 +6,13 @@ document, page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.llm import (
+    collocations,
     html_extraction,
     mixing,
     pitman_yor,
@@ -18,6 +21,7 @@ from geotone.llm import (
     secrets,
     segmentation,
     simhash,
+    token_counts,
     vector_dedup,
     warc,
 )
@@ -111,3 +115,16 @@ def main_texts(spark: SparkSession, tables: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, with their chances."""
     return segmentation.sample_segmentations(read_table(spark, tables, "documents", ["doc_id", "text"]))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds 512 tokens."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(docs, new_run_dir(spark, "token-counts"), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def frequent_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, tables, "documents", ["lang", "text"]))

@@ -106,3 +106,43 @@ def linked_vectors(rows: list[tuple]) -> dict[int, set[int]]:
             if i != j:
                 links[members[i][0]].add(members[j][0])
     return links
+
+
+def collocations(docs: list[tuple[str | None, str | None]], threshold: int, most: int = 2000) -> list[tuple]:
+    """lang, rank, phrase, a, l, r, n, score for (language, text) rows."""
+    counts, totals = defaultdict(Counter), Counter()
+    for lang, text in docs:
+        lang, text = lang or "und", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang] += len(words)
+            counts[lang].update(tuple(words[i:i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    rows = []
+    for lang, found in counts.items():
+        frequent = {p: a for p, a in found.items() if len(p) > 1 and a >= threshold}
+        longer = Counter()
+        for p, a in frequent.items():
+            for part in {p[i:j] for i in range(len(p)) for j in range(i + 2, len(p) + 1)} - {p}:
+                longer[part] = max(longer[part], a)
+        scored = []
+        for p, a in frequent.items():
+            if longer[p] < a:
+                cut = min((1000 * a * totals[lang] // (found[p[:k]] * found[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-cut[0], -a, " ".join(p).encode(), found[p[:cut[1]]], found[p[cut[1]:]]))
+        rows += [(lang, i + 1, p.decode(), -a, l, r, totals[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(scored)[:most])]
+    return sorted(rows)
+
+
+def runs(words: list) -> list[tuple[int, int, int]]:
+    """start, length, period of every maximal stretch of at least 12 words and two periods."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            if end - start + period >= max(12, 2 * period):
+                found.setdefault((start, end - start + period), period)
+            start = end + 1
+    return sorted((start, length, period) for (start, length), period in found.items())
