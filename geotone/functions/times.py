@@ -63,3 +63,8 @@ def micros_between(later: Column, earlier: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Gap in whole seconds (rounded down) between two TIMESTAMP_NTZ values."""
     return F.floor(micros_between(later, earlier) / F.lit(1_000_000)).cast("long")
+
+
+def feed_date(text: Column) -> Column:
+    """A date written yyyyMMdd; NULL for anything else and for dates that don't exist."""
+    return F.when(text.rlike("^[0-9]{8}$"), F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd"))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotone.functions.numbers import parse_double, parse_integer
-from geotone.functions.times import parse_feed_time
+from geotone.functions.times import feed_date, parse_feed_time
 
 FIELD_COUNT = 61
 
@@ -129,21 +129,28 @@ def clean_conflict_events(parsed: DataFrame, lo: int = CONFLICT_ROOT_CODES[0],
     return parsed.where(conflict_filter(lo, hi) & complete_filter())
 
 
-def conflict_dyads(typed: DataFrame) -> DataFrame:
-    """Monthly conflict events from one country's actors to another's.
+def dyad_events(typed: DataFrame) -> DataFrame:
+    """Conflict events between countries: ``event_id, source, target, day, goldstein, tone``.
 
     ``typed`` comes from ``typed_records``. An event that several records repeat counts as its
     first by file name and line number says. Events without both actors' countries or
-    a real date don't count. ``reverse_events`` are those the other way in the same month.
+    a real date don't count.
     """
     part = lambda position: F.trim(F.get(F.split("line", "\t", -1), F.lit(position)))
     first = (typed.where(F.col("event_id").isNotNull() & conflict_filter())
              .select("event_id", F.struct("file_name", "line_no", "goldstein", "tone", part(FIELD_EVENT_DATE).alias("day"),
                                           part(FIELD_SOURCE_COUNTRY).alias("source"), part(FIELD_TARGET_COUNTRY).alias("target")).alias("r"))
-             .groupBy("event_id").agg(F.min("r").alias("r")).select("r.*"))
-    day = F.when(F.col("day").rlike("^[0-9]{8}$"), F.to_date(F.try_to_timestamp("day", F.lit("yyyyMMdd"))))
-    dyads = (first.withColumn("month", F.trunc(day, "month").cast("date"))
-             .where("month is not null and source <> '' and target <> ''").groupBy("month", "source", "target")
+             .groupBy("event_id").agg(F.min("r").alias("r")).select("event_id", "r.*"))
+    return (first.withColumn("day", feed_date(F.col("day"))).where("day is not null and source <> '' and target <> ''")
+            .select("event_id", "source", "target", "day", "goldstein", "tone"))
+
+
+def conflict_dyads(events: DataFrame) -> DataFrame:
+    """Monthly conflict events from one country's actors to another's, from ``dyad_events``.
+
+    ``reverse_events`` are those the other way in the same month.
+    """
+    dyads = (events.groupBy(F.trunc("day", "month").alias("month"), "source", "target")
              .agg(F.count(F.lit(1)).alias("events"), F.avg("goldstein").alias("avg_goldstein"), F.avg("tone").alias("avg_tone")))
     back = dyads.select("month", F.col("target").alias("source"), F.col("source").alias("target"), F.col("events").alias("reverse_events"))
     return (dyads.join(back, ["month", "source", "target"], "left")

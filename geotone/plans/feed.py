@@ -13,7 +13,7 @@ from geotone.operators.merge import located_arrivals
 from geotone.operators.records import complete_filter, conflict_filter, feed_records, typed_records
 from geotone.sources.archives import quarantine_bad_archives, scan_event_archives, unpack_archives
 from geotone.sources.boundaries import parse_shapes
-from geotone.sources.tables import read_table, require_rows, table_path
+from geotone.sources.tables import read_table, require_rows
 
 
 @dataclass
@@ -66,12 +66,14 @@ _INDEXES: dict[tuple, tuple[DataFrame, bool]] = {}
 def shape_index(spark: SparkSession, root: str, cell_deg: float = spatial.DEFAULT_CELL_DEG):
     """Cell index of every parsed shape; stops the run if no code is valid.
 
-    The boundary table is fixed, so one persisted index per table and cell size
-    is shared by the jobs of a session.
+    One persisted index per version of the boundaries and cell size is shared by the jobs of
+    a session. The version is a digest of the table's rows, so changed boundaries get a new index.
     """
-    key = (spark.sparkContext.applicationId, table_path(root, "country_shapes"), float(cell_deg))
+    table = read_table(spark, root, "country_shapes", ["shape_id", "country", "iso", "geometry"])
+    version = table.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    key = (spark.sparkContext.applicationId, tuple(version), float(cell_deg))
     if key not in _INDEXES:
-        shapes = parse_shapes(read_table(spark, root, "country_shapes"))
+        shapes = parse_shapes(table)
         require_rows(shapes.where("valid"), "country shape with a valid two-letter code")
         _INDEXES[key] = spatial.prepare_index(shapes, cell_deg)
     return _INDEXES[key]

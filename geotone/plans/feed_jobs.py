@@ -6,13 +6,15 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.functions.joins import bounded_broadcast
-from geotone.functions.times import parse_feed_time, seconds_between
-from geotone.operators import hotspots, records
+from geotone.functions.times import feed_date, parse_feed_time, seconds_between
+from geotone.operators import dyads, hotspots, nowcast, records
 from geotone.operators.merge import LOG_COLUMNS, merge_events
 from geotone.plans.feed import classified_records, incoming_rows, located_records, scan_feed, shape_index
 from geotone.sources import archives, manifest
@@ -185,6 +187,37 @@ def event_hotspots(spark: SparkSession, root: str, k: int = hotspots.DEFAULT_K)
     return hotspots.event_hotspots(located.select("country_code", "lon", "lat"), k=k)
 
 
+def _dyad_events(spark: SparkSession, root: str) -> DataFrame:
+    return records.dyad_events(records.typed_records(scan_feed(spark, root).records))
+
+
 def conflict_dyads(spark: SparkSession, root: str) -> DataFrame:
     """Who acts against whom: monthly conflict events between the actors' countries."""
-    return records.conflict_dyads(records.typed_records(scan_feed(spark, root).records))
+    return records.conflict_dyads(_dyad_events(spark, root))
+
+
+def conflict_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """The conflict between two countries, divided where more than a week has no event."""
+    return dyads.conflict_episodes(_dyad_events(spark, root))
+
+
+def conflict_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every conflict event between countries with the latest earlier one in the other direction."""
+    return dyads.conflict_responses(_dyad_events(spark, root))
+
+
+def nowcast_event_days(spark: SparkSession, root: str) -> DataFrame:
+    """Events per country and day so far, and as many as late reports will probably make them.
+
+    The feed's latest day may be incomplete and is left out.
+    """
+    named = (read_table(spark, root, "event_lines", ["file_name"])
+             .unionByName(read_table(spark, root, "feed_archives", ["file_name"])))
+    span = named.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).select(
+        feed_date(F.substring("first", 1, 8)).alias("first"), F.date_sub(feed_date(F.substring("last", 1, 8)), 1).alias("last")).first()
+    day = F.trim(F.get(F.split("line", "\t", -1), F.lit(records.FIELD_EVENT_DATE)))
+    first = F.min(F.struct("file_name", "line_no", "country_code", day.alias("day")))
+    events = (located_records(_classified(spark, root)).groupBy("event_id").agg(first.alias("r"))
+              .select("r.country_code", feed_date(F.col("r.day")).alias("day"), feed_date(F.substring("r.file_name", 1, 8)).alias("seen")))
+    # Without any file there is no event either.
+    return nowcast.expected_events(events, span["first"] or date.min, span["last"] or date.min)

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.functions.joins import bounded_broadcast
-from geotone.operators.merge import LOG_COLUMNS, upsert_events, with_stored_arrival
+from geotone.operators.merge import LOG_COLUMNS, merge_events, upsert_events, with_stored_arrival
+from geotone.operators.metrics import anchor_value
 from geotone.operators.records import quarantine_bad_lines
 from geotone.plans.feed import classified_records, incoming_rows, scan_feed, shape_index
 from geotone.functions.times import ntz_literal
 from geotone.session import new_run_dir
 from geotone.sinks.publish import observed
-from geotone.sinks.store import Store, month_of
+from geotone.sinks.store import LOG_SCHEMA, Store, month_of
 from geotone.sources import manifest
 from geotone.sources.tables import read_table, require_rows
 
@@ -62,23 +63,19 @@ class IngestResult:
     report: dict = field(default_factory=dict)
 
 
-def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
-                 stored: DataFrame | None, lines: bool = True, archives: bool = True) -> IngestResult:
-    """One batch ingest into ``store``.
+def read_feed(spark: SparkSession, tables: str, store: Store, chosen: DataFrame | None, lines: bool = True,
+              archives: bool = True) -> tuple[DataFrame, dict]:
+    """The located records of the ``chosen`` manifest files (``None``: of every landed file), staged by
+    ``run_day``, the date in their file's name.
 
-    ``n`` chooses the newest ``n`` manifest files (``None``: every landed file,
-    manifest not read). The run goes on from the store's own log if that has rows, and
-    then rewrites only the months it touches; else it starts from ``stored``
-    (``None``: an empty log). The new log is written as a new version,
-    replacing the old one only once complete, and returned read back.
+    Listed files that never arrived and records that can't be read go to the store's
+    reports and quarantine; the second value says where, and how many records were staged.
     """
     index, broadcast = shape_index(spark, tables)
-    report: dict = {"files_requested": n}
+    report: dict = {}
     names = oldest = None
-    if n is not None:
-        chosen = manifest.latest_files(manifest.scan_manifest(read_table(spark, tables, "manifest_lines")), n)
-        require_rows(chosen, "translation-export file in the manifest")
-        # At most n names: broadcast, so the feed tables are filtered map-side.
+    if chosen is not None:
+        # One name per file of the run: broadcast, so the feed tables are filtered map-side.
         names = F.broadcast(chosen.select("file_name").distinct())
         oldest = chosen.agg(F.min("file_name")).first()[0]
         arrived = (read_table(spark, tables, "event_lines", ["file_name"]).join(names, "file_name", "left_semi")
@@ -92,33 +89,78 @@ def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
                                               .withColumn("reason", F.lit("wrong field count")),
                                               "quarantine", "lines")
     located, offered = observed(incoming_rows(classified_records(scan.records, index, broadcast)), "offered")
-    incoming = store.stage(located, "incoming")
+    incoming = store.stage(located.withColumn("run_day", F.substring("arrival.file_name", 1, 8)), "incoming", "run_day")
     scan.release()
-    months = None
-    if store.log.partitions():
-        stored = store.read_log()
-        months = touched_months(stored, incoming)
-        stored = stored.where(month_of(F.col("added_at")).isin(*months))
-    elif stored is None:
-        stored = spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(LOG_COLUMNS, ["bigint", "timestamp_ntz", "string", "int", "double",
-                                                        "double", "bigint", "bigint", "string"])))
-    merged = upsert_events(stored, incoming, keep_arrival=True)
-    new_log = store.log.write(merged, only=months)
     report["rows_offered"] = int(offered.get["rows"])
-    report["rows_committed"] = new_log.count()
+    return incoming, report
+
+
+def merge_into_log(store: Store, incoming: DataFrame, keep_days: int | None = None, note: dict | None = None) -> dict:
+    """Merge one run's located records into the store's log as a new version, then drop rows with
+    ``added_at`` earlier than the log's newest less ``keep_days``.
+
+    Only months in whose id range an incoming id lies are read, and only months that change are
+    written. Returns ``note`` with the run's ``new_events, updated_events`` (known ids whose counts changed) and
+    ``events_before``; it is committed with the version.
+    """
+    version, before = store.log.versions()[-1], store.log.partitions()
+    incoming = incoming.select(*LOG_COLUMNS, "arrival")
+    ids = incoming.select("event_id").distinct()
+    near = store.log.partitions_of(ids, version)
+    known = (store.log.read_version(version, near).select(*LOG_COLUMNS, "arrival")
+             .join(bounded_broadcast(ids), "event_id", "left_semi"))
+    counts = F.struct("num_sources", "num_articles")
+    merged = store.stage(merge_events(known.unionByName(incoming), keep_arrival=True)
+                         .join(known.select("event_id", counts.alias("old")), "event_id", "left"), "merged")
+    changed = F.col("old").isNotNull() & ~counts.eqNullSafe(F.col("old"))
+    facts = merged.agg(F.count(F.lit(1)).alias("ids"), F.count("old").alias("known"), F.count_if(changed).alias("updated"),
+                       F.max("added_at").alias("newest"), F.collect_set(month_of(F.col("added_at"))).alias("months")).first()
+    # A known id keeps its time, so the merged rows' months are all that the merge changes.
+    months, dropped, cut = set(facts["months"]), set(), None
+    if keep_days is not None and (months or before):
+        last = store.log.read_version(version, [max(before)]) if before else store.log.read_version(version)
+        newest = max(t for t in (anchor_value(last), facts["newest"]) if t is not None)
+        cut = newest - timedelta(days=keep_days)
+        dropped = {m for m in before if m < f"{cut:%Y-%m}"}
+        months |= {m for m in before if m == f"{cut:%Y-%m}"}
+    rest = store.log.read_version(version, months - dropped).select(*LOG_COLUMNS, "arrival")
+    new = (rest.join(bounded_broadcast(merged.select("event_id")), "event_id", "left_anti")
+           .unionByName(merged.select(*LOG_COLUMNS, "arrival")))
+    if cut is not None:
+        new = new.where(F.col("added_at") >= ntz_literal(cut))
+    note = (note or {}) | {"new_events": facts["ids"] - facts["known"], "updated_events": facts["updated"],
+                           "events_before": sum(p["rows"] for p in before.values())}
+    store.log.write(new, only=months | dropped, note=note)
+    return note
+
+
+def ingest_files(spark: SparkSession, tables: str, store: Store, n: int | None,
+                 stored: DataFrame | None, lines: bool = True, archives: bool = True) -> IngestResult:
+    """One batch ingest into ``store``.
+
+    ``n`` chooses the newest ``n`` manifest files (``None``: every landed file,
+    manifest not read). The run goes on from the store's own log if that has rows, and
+    then reads and rewrites only the months it touches; else it starts from ``stored``
+    (``None``: an empty log). The new log is written as a new version,
+    replacing the old one only once complete, and returned read back.
+    """
+    chosen = None
+    if n is not None:
+        chosen = manifest.latest_files(manifest.scan_manifest(read_table(spark, tables, "manifest_lines")), n)
+        require_rows(chosen, "translation-export file in the manifest")
+    incoming, report = read_feed(spark, tables, store, chosen, lines, archives)
+    report["files_requested"] = n
+    if store.log.partitions():
+        report |= merge_into_log(store, incoming)
+    else:
+        if stored is None:
+            stored = spark.createDataFrame([], LOG_SCHEMA)
+        store.log.write(upsert_events(stored, incoming.drop("run_day"), keep_arrival=True))
+    report["rows_committed"] = sum(p["rows"] for p in store.log.partitions().values())
     report["log_version"] = store.log.versions()[-1]
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1) \
         .write.mode("errorifexists").text(f"{store.root}/reports/run-{report['log_version']:06d}")
-    return IngestResult(new_log.select(*LOG_COLUMNS), store, report)
-
-
-def touched_months(stored: DataFrame, incoming: DataFrame) -> set[str]:
-    """Months of the log that a merge of ``incoming`` can change: those of its own
-    rows and of the stored rows with the same ids. As many as the calendar has."""
-    ids = bounded_broadcast(incoming.select("event_id").distinct())
-    times = incoming.select("added_at").unionByName(stored.join(ids, "event_id", "left_semi").select("added_at"))
-    return {row[0] for row in times.select(month_of(F.col("added_at"))).distinct().collect()}
+    return IngestResult(store.log.read().select(*LOG_COLUMNS), store, report)
 
 
 def _run(spark: SparkSession, tables: str, n: int | None, job: str, rebuild: bool = False,
@@ -173,11 +215,17 @@ def prune_log(log: DataFrame, as_of: datetime, days: int = 365) -> DataFrame:
     return log.where(F.col("added_at") >= ntz_literal(as_of - timedelta(days=days)))
 
 
+def prune_store(store: Store, as_of: datetime, days: int = 365) -> None:
+    """Prune the store's log: whole months before the cut are let go, only the cut's own month is rewritten."""
+    cut = f"{as_of - timedelta(days=days):%Y-%m}"
+    kept = prune_log(store.log.read_version(store.log.versions()[-1], [cut]), as_of, days)
+    store.log.write(kept.select(*LOG_COLUMNS, "arrival"), only={m for m in store.log.partitions() if m <= cut})
+
+
 def prune_event_log(spark: SparkSession, tables: str, as_of: datetime | None = None,
                     days: int = 365) -> DataFrame:
     """Retention: the log without rows older than ``days`` before ``as_of``,
     written as a new version."""
-    from geotone.operators.metrics import anchor_value
     log = read_table(spark, tables, "event_log")
     as_of = as_of if as_of is not None else anchor_value(log) or datetime.min + timedelta(days=days)
     store = Store(spark, new_run_dir(spark, "prune"))

@@ -8,13 +8,22 @@ uses the wall clock); here it defaults to the same anchor.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotone.functions.text import flag_reputable as _flag
-from geotone.operators import anomaly, graph, metrics, ranking, sketches
+from geotone.operators import (
+    anomaly,
+    early_warning,
+    graph,
+    hotspot_map,
+    level_shifts,
+    metrics,
+    ranking,
+    sketches,
+)
 from geotone.operators.merge import LOG_COLUMNS
 from geotone.operators.publish_shapes import map_layer_changes as _layer_changes
 from geotone.operators.publish_shapes import refreshed_layer
@@ -190,3 +199,23 @@ def reputable_share_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def tone_goldstein_correlation(spark: SparkSession, root: str) -> DataFrame:
     return metrics.tone_goldstein_correlation(_log(spark, root, ["country_code", "tone", "goldstein"]))
+
+
+def monthly_hotspot_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where events cluster significantly, month by month, and which clusters are new."""
+    return hotspot_map.monthly_hotspots(_log(spark, root, ["event_id", "added_at"]),
+                                        read_table(spark, root, "event_points", ["event_id", "lon", "lat"]))
+
+
+def escalation_early_warning(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each country was, or is, to escalate within a week, on the latest 37 days."""
+    log = _log(spark, root, ["country_code", "added_at", "tone"])
+    # A row per country and day, read by the model's every pass.
+    series = anomaly.daily_zscore_series(log).checkpoint()
+    newest = metrics.anchor_value(log)
+    return early_warning.escalation_risks(series, newest.date() if newest else date.min)
+
+
+def lasting_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When a country's usual tone or number of events changed for good."""
+    return level_shifts.lasting_level_shifts(_log(spark, root, ["country_code", "added_at", "tone"]))

@@ -1,12 +1,13 @@
-"""Refresh steps of the scheduled run: daily summary, map layer, top articles.
+"""Refresh steps of the scheduled run: daily summary, map layer, top articles, z-scores, event breakdown.
 
 Each step computes its result first and only then replaces its targets, so a
-failure leaves the old rows in place. An empty input keeps the old tables.
-All three steps are attempted; the run fails afterwards if any failed.
+failure leaves the old rows in place. An empty result keeps the old tables.
+All steps are attempted; the run fails afterwards if any failed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from geotone.operators import anomaly, metrics, ranking
 from geotone.operators.merge import LOG_COLUMNS
 from geotone.operators.publish_shapes import LAYER_COLUMNS, refreshed_layer
-from geotone.plans.ingest import ingest_files, init_tables, prune_log
+from geotone.plans.ingest import ingest_files, init_tables, prune_store
 from geotone.session import new_run_dir
 from geotone.sinks import publish
 from geotone.sinks.store import Store
@@ -61,13 +62,22 @@ def refresh_summary(store: Store, log: DataFrame) -> Outcome:
     return out
 
 
+def published_layer(store: Store, tables: str) -> DataFrame:
+    """The map layer as the store's last run left it; the stored table before the first run."""
+    target = store.table("map_layer")
+    return target.read() if target.exists() else read_table(store.spark, tables, "map_layer")
+
+
 def refresh_layer(store: Store, layer: DataFrame, log: DataFrame) -> Outcome:
-    """Write trailing tones onto the matching layer rows; report rows updated."""
+    """Write trailing tones onto the matching layer rows; report rows updated.
+
+    An empty log leaves the layer as it is.
+    """
+    target = store.table("map_layer")
     if log.isEmpty():
-        return Outcome("map_layer", 0, 0, layer)
+        return Outcome("map_layer", 0, 0, target.write(layer.select(*LAYER_COLUMNS)))
     trailing = metrics.trailing_tone(log.select("country_code", "added_at", "tone"))
     new_layer = store.stage(refreshed_layer(layer, trailing), "map_layer")
-    target = store.table("map_layer")
     written = target.write(new_layer.select(*LAYER_COLUMNS))
     codes = log.select("country_code").distinct()
     touched = layer.join(F.broadcast(codes), layer["iso"] == codes["country_code"], "left_semi")
@@ -86,12 +96,9 @@ def refresh_top(store: Store, log: DataFrame, now: datetime) -> Outcome:
     return out
 
 
-def refresh_signals(store: Store, log: DataFrame, codes: DataFrame) -> list[Outcome]:
-    """Replace the published tone z-scores and the event breakdown; an empty log keeps the old ones."""
-    if log.isEmpty():
-        return [Outcome("tone_zscore", 0, 0, None), Outcome("event_breakdown", 0, 0, None)]
-    return [_replace(store, "tone_zscore", anomaly.tone_zscore(log), None),
-            _replace(store, "event_breakdown", metrics.event_breakdown(log, codes), None)]
+def refresh_signal(store: Store, name: str, log: DataFrame, result: Callable[[], DataFrame]) -> Outcome:
+    """Replace one published report over the log; an empty log keeps the old one."""
+    return Outcome(name, 0, 0, None) if log.isEmpty() else _replace(store, name, result(), None)
 
 
 def write_report(store: Store, outcome: Outcome) -> Outcome:
@@ -104,15 +111,22 @@ def write_report(store: Store, outcome: Outcome) -> Outcome:
 
 
 def refresh_all(store: Store, log: DataFrame, layer: DataFrame, now: datetime | None = None,
-                raise_on_failure: bool = True) -> list[Outcome]:
-    """Summary, map and top articles in that order, over one log version."""
+                raise_on_failure: bool = True, codes: DataFrame | None = None) -> list[Outcome]:
+    """Summary, map and top articles in that order, over one log version.
+
+    With the event ``codes``, also the tone z-scores and the event breakdown.
+    """
     if now is None:
         now = metrics.anchor_value(log)
     outcomes = []
-    steps = [("daily_summary", lambda: refresh_summary(store, log)),
-             ("map_layer", lambda: refresh_layer(store, layer, log)),
-             ("top_articles", lambda: refresh_top(store, log, now))]
-    for name, step in steps:
+    steps = {"daily_summary": lambda: refresh_summary(store, log),
+             "map_layer": lambda: refresh_layer(store, layer, log),
+             "top_articles": lambda: refresh_top(store, log, now)}
+    if codes is not None:
+        steps |= {"tone_zscore": lambda: refresh_signal(store, "tone_zscore", log, lambda: anomaly.tone_zscore(log)),
+                  "event_breakdown": lambda: refresh_signal(store, "event_breakdown", log,
+                                                            lambda: metrics.event_breakdown(log, codes))}
+    for name, step in steps.items():
         try:
             outcome = step()
         except Exception as exc:  # try every output, then fail the run below
@@ -175,7 +189,7 @@ def run_refresh_cycle(spark: SparkSession, tables: str, n: int = manifest.RUN_MO
     """The scheduled run: ingest the newest files, then refresh the published
     outputs over the new log version. Returns the audit of the outputs.
 
-    Pass the same ``store`` each time: the run goes on from the log that the last one left.
+    Pass the same ``store`` each time: the run goes on from the log and the map layer that the last one left.
     Articles are ranked from the 24 hours before ``now``, by default the clock's time
     (UTC), so stale articles aren't published as new after an outage. With ``keep_days``
     older events are pruned from the log.
@@ -183,13 +197,53 @@ def run_refresh_cycle(spark: SparkSession, tables: str, n: int = manifest.RUN_MO
     store = store or _store(spark, "cycle")
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     init_tables(store, None if store.codes.exists() else read_table(spark, tables, "event_codes"))
-    result = ingest_files(spark, tables, store, n, read_table(spark, tables, "event_log"))
+    ingest_files(spark, tables, store, n, read_table(spark, tables, "event_log"))
     if keep_days is not None:
-        store.log.write(prune_log(store.read_log(), now, keep_days))
-    log = store.log.read().select(*LOG_COLUMNS) if keep_days is not None else result.log.select(*LOG_COLUMNS)
-    outcomes = refresh_all(store, log, read_table(spark, tables, "map_layer"), now)
-    outcomes += [write_report(store, o) for o in refresh_signals(store, log, store.codes.read())]
-    return audit_frame(spark, outcomes)
+        prune_store(store, now, keep_days)
+    log = store.log.read().select(*LOG_COLUMNS)
+    return audit_frame(spark, refresh_all(store, log, published_layer(store, tables), now, codes=store.codes.read()))
+
+
+# The column that holds each target's country and the one that tells a country's rows apart.
+DASHBOARD_KEYS = {"daily_summary": ("country_code", "summary_date"), "map_layer": ("iso", "objectid"),
+                  "top_articles": ("country_code", "rank"), "tone_zscore": ("country_code", None),
+                  "event_breakdown": ("country_code", "root_code")}
+DASHBOARD_SCHEMA = "target string, country_code string, item string, field string, number double, text string"
+
+
+def dashboard_fields(store: Store) -> DataFrame:
+    """Every published target read back: one row per target, row and field."""
+    out = store.spark.createDataFrame([], DASHBOARD_SCHEMA)
+    for target, (country, key) in DASHBOARD_KEYS.items():
+        table = store.table(target)
+        if not table.exists():
+            continue
+        rows = table.read()
+        fields = []
+        for f in rows.schema:
+            if f.name not in (country, key):
+                value, none = F.col(f.name), F.lit(None)
+                is_text = f.dataType.typeName() == "string"
+                fields.append(F.struct(F.lit(f.name).alias("field"), (none if is_text else value).cast("double").alias("number"),
+                                       (value if is_text else none).cast("string").alias("text")))
+        item = F.col(key).cast("string") if key else F.lit("zscore")
+        out = out.unionByName(rows.select(F.lit(target).alias("target"), F.col(country).alias("country_code"),
+                                          item.alias("item"), F.inline(F.array(*fields))))
+    return out
+
+
+def publish_dashboard(spark: SparkSession, tables: str, now: datetime | None = None, store: Store | None = None) -> DataFrame:
+    """Publish the dashboard's five targets from one snapshot of the stored log, and read them back.
+
+    Articles are ranked from the 24 hours before ``now``, by default the clock's time (UTC). Pass the same
+    ``store`` each time to keep the old rows of targets that have no new ones.
+    """
+    store = store or _store(spark, "dashboard")
+    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    # All targets read this version, whatever is stored meanwhile.
+    log = store.stage(read_table(spark, tables, "event_log", LOG_COLUMNS), "log")
+    refresh_all(store, log, published_layer(store, tables), now, codes=read_table(spark, tables, "event_codes"))
+    return dashboard_fields(store)
 
 
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:

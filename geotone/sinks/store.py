@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,16 +71,18 @@ def month_of(ts: Column) -> Column:
 class SnapshotTable:
     """A table stored as numbered, immutable versions ``v000001-<attempt>``...
 
-    A partitioned table's version lists the folder of each of its partitions, so a
-    new version can write a few and point to the others where they are.
+    A partitioned table's version lists its partitions, each with its folder, its number of rows and
+    the range of its keys. So a new version can write a few partitions and point to the others where
+    they are, and a merge can tell which ones its keys may lie in without opening any.
 
     Each write attempt has its own folder; only attempts whose write completed
     count, so a failed attempt is ignored and never needs cleaning up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None,
-                 partition_by: str | None = None):
-        self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by
+                 partition_by: str | None = None, key: str = "event_id"):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.partition_by, self.key = partition_by, key
 
     def _committed_folders(self) -> dict[int, str]:
         fs, p = _fs(self.spark, self.path)
@@ -109,20 +112,42 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.read_version(vs[-1])
 
-    def read_version(self, v: int) -> DataFrame:
+    def read_version(self, v: int, only: Iterable[str] | None = None) -> DataFrame:
+        """One version's rows; of a partitioned table, perhaps ``only`` those of some partitions."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         if not self.partition_by:
             return reader.parquet(self.version_path(v))
-        folders = self.partitions(v)
+        found = self.partitions(v)
+        folders = [p["folder"] for name, p in found.items() if only is None or name in only]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders.values()])
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def partitions(self, v: int | None = None) -> dict[str, str]:
-        """Partition value to folder, of one version or the newest (none without a version)."""
+    def _marker(self, v: int | None) -> dict:
         v = v if v is not None else max(self.versions(), default=None)
         return json.loads(read_marker(self.spark, self.version_path(v))) if v is not None else {}
 
+    def partitions(self, v: int | None = None) -> dict[str, dict]:
+        """Partition value to its ``folder, rows, first_key, last_key``, of one version or the newest."""
+        return self._marker(v).get("partitions", {})
+
+    def notes(self) -> dict[int, dict]:
+        """What the writers of the versions noted in them, by version."""
+        found = {v: self._marker(v).get("note") for v in self.versions()}
+        return {v: note for v, note in found.items() if note}
+
+    def partitions_of(self, keys: DataFrame, v: int | None = None) -> set[str]:
+        """Partitions in whose range a key of ``keys`` lies: the only ones that can hold it.
+
+        Compares every key with one row per partition, which a calendar bounds.
+        """
+        ranges = [(name, p["first_key"], p["last_key"]) for name, p in self.partitions(v).items()]
+        if not ranges:
+            return set()
+        ranges = self.spark.createDataFrame(ranges, "part string, first_key long, last_key long")
+        inside = keys.join(F.broadcast(ranges), F.col(self.key).between(F.col("first_key"), F.col("last_key")))
+        return {row[0] for row in inside.select("part").distinct().collect()}
+
     def read_all(self) -> DataFrame:
         """Every committed version together, for append-style tables."""
         folders = self._committed_folders()
@@ -131,10 +156,12 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return reader.parquet(*[f"{self.path}/{name}" for _, name in sorted(folders.items())])
 
-    def write(self, df: DataFrame, version: int | None = None, only: set[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, version: int | None = None, only: set[str] | None = None,
+              note: dict | None = None) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
         ``only`` names the partitions that ``df`` replaces; the newest version's others stay.
+        ``note`` is committed together with the rows: either both count or neither.
 
         ``version`` pins the number (a streaming batch writes the version of
         its batch id); when that version is already committed, nothing is
@@ -145,7 +172,7 @@ class SnapshotTable:
             version = (vs[-1] if vs else 0) + 1
         elif version in self.versions():
             return self.read_version(version)
-        kept = {k: f for k, f in self.partitions().items() if k not in only} if only is not None else {}
+        kept = {k: p for k, p in self.partitions().items() if k not in only} if only is not None else {}
         name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{name}"
         if self.partition_by == "added_month":
@@ -156,12 +183,21 @@ class SnapshotTable:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(path)
         if self.partition_by:
-            fs, p = _fs(self.spark, path)
-            folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-            kept |= {f.partition("=")[2]: f"{name}/{f}" for f in folders if f.startswith(f"{self.partition_by}=")}
-        mark_committed(self.spark, path, json.dumps(kept))
+            kept |= self._written_partitions(name)
+        mark_committed(self.spark, path, json.dumps({"partitions": kept, "note": note}))
         return self.read_version(version)
 
+    def _written_partitions(self, name: str) -> dict[str, dict]:
+        fs, p = _fs(self.spark, f"{self.path}/{name}")
+        folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        folders = {f.partition("=")[2]: f"{name}/{f}" for f in folders if f.startswith(f"{self.partition_by}=")}
+        if not folders:
+            return {}
+        rows = (self.spark.read.schema(f"{self.key} long, {self.partition_by} string").parquet(f"{self.path}/{name}")
+                .groupBy(self.partition_by).agg(F.count(F.lit(1)), F.min(self.key), F.max(self.key)).collect())
+        return {part: {"folder": folders[part], "rows": n, "first_key": first, "last_key": last}
+                for part, n, first, last in rows}
+
     def write_empty(self, version: int | None = None) -> DataFrame:
         """A new empty version: how a table is created or dropped."""
         return self.write(self.spark.createDataFrame([], self.schema), version)
@@ -182,7 +218,7 @@ class Store:
     def read_log(self) -> DataFrame:
         return self.log.read().select(*LOG_COLUMNS, "arrival")
 
-    def stage(self, df: DataFrame, name: str) -> DataFrame:
+    def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write an intermediate result once and read it back.
 
         Later steps read the written rows instead of recomputing them, and the
@@ -190,7 +226,7 @@ class Store:
         unzip and the spatial test.
         """
         path = f"{self.root}/staging/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_rows(self, df: DataFrame, *parts: str) -> str:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("event_lines", "feed_archives", "manifest_lines", "event_log", "country_shapes", "map_layer",
-          "event_codes")
+          "event_codes", "event_points")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
