@@ -25,6 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotone.functions.joins import bounded_broadcast
+
 #: Characters that end a piece of text; phrases don't cross them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 #: Counters in the summary of one hash partition.
@@ -200,8 +202,8 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
                     span(F.col("k") + 1, F.size("parts")).alias("rest"))
             .join(known.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
             .join(known.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
-            # One row per language.
-            .join(totals, "lang"))
+            # One row per language: shipped, so that a common language's phrases stay spread out.
+            .join(bounded_broadcast(totals), "lang"))
     scored = (cuts.withColumn("score", association("a", "n", "l", "r"))
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "n", "cut.score", "cut.l", "cut.r"))
