@@ -11,7 +11,9 @@ import io
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,50 +23,28 @@ _UNPACKED_ARROW = pa.schema([("file_name", pa.string()), ("line_no", pa.int32())
 _BATCH_ROWS = 8192
 
 
-def _first_member_lines(blob: bytes) -> list[str]:
+def _first_member_lines(blob: bytes) -> pa.Array:
     with zipfile.ZipFile(io.BytesIO(blob)) as archive:
         members = archive.infolist()
         if not members:
             raise zipfile.BadZipFile("archive has no member")
-        data = archive.read(members[0])
-    pieces = data.decode("utf-8", errors="replace").split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return pieces
+        text = archive.read(members[0]).decode("utf-8", errors="replace")
+    return pc.split_pattern(pa.array([text.removesuffix("\n")] if text else [], pa.string()), "\n").flatten()
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols: dict[str, list] = {"file_name": [], "line_no": [], "line": [], "error": []}
-
-    def flush():
-        batch = pa.RecordBatch.from_pydict(cols, schema=_UNPACKED_ARROW)
-        for v in cols.values():
-            v.clear()
-        return batch
-
     for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        blobs = batch.column("content").to_pylist()
-        for name, blob in zip(names, blobs):
+        for name, blob in zip(batch.column("file_name").to_pylist(), batch.column("content")):
             try:
-                lines = _first_member_lines(blob if blob is not None else b"")
+                lines = _first_member_lines(blob.as_py() or b"")
             except Exception as exc:  # any failure rejects the whole archive
-                cols["file_name"].append(name)
-                cols["line_no"].append(None)
-                cols["line"].append(None)
-                cols["error"].append(f"{type(exc).__name__}: {exc}")
+                yield pa.RecordBatch.from_pylist([{"file_name": name, "error": f"{type(exc).__name__}: {exc}"}], _UNPACKED_ARROW)
                 continue
-            for i, text in enumerate(lines, start=1):
-                cols["file_name"].append(name)
-                cols["line_no"].append(i)
-                cols["line"].append(text)
-                cols["error"].append(None)
-                if len(cols["line"]) >= _BATCH_ROWS:
-                    yield flush()
-        if cols["file_name"]:
-            yield flush()
-    if cols["file_name"]:
-        yield flush()
+            for begin in range(0, len(lines), _BATCH_ROWS):
+                part = lines[begin:begin + _BATCH_ROWS]
+                numbers = np.arange(begin + 1, begin + 1 + len(part), dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(part), pa.string()), pa.array(numbers), part,
+                                                  pa.nulls(len(part), pa.string())], schema=_UNPACKED_ARROW)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:

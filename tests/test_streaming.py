@@ -1,11 +1,14 @@
 """Streaming ingest equals the batch merge, across batch sizes and restarts."""
 
+import datetime as dt
 import os
+import random
 import tempfile
+from collections import defaultdict
 
-from feedfiles import feed_zip
+from feedfiles import feed_zip, record
 
-from geotone.operators import metrics
+from geotone.operators import metrics, silences
 from geotone.operators.merge import LOG_COLUMNS
 from geotone.plans import ingest
 from geotone.plans.feed import shape_index
@@ -88,8 +91,8 @@ def test_compacted_log_equals_stream_result(spark, data_root):
                         read_table(spark, tables, "event_log"), index, bc, files_per_batch=4,
                         refresh_summary=False, raise_alerts=False)
     stream.run_available()
-    compacted = stream.compact()
-    assert rows(compacted) == rows(stream.final_log())
+    expected = rows(stream.final_log())
+    assert rows(stream.compact()) == expected == rows(stream.final_log())
 
 
 def test_replayed_batch_changes_nothing(spark, data_root):
@@ -134,3 +137,83 @@ def test_slot_zscores_equal_row_zscores(spark, data_root):
             assert abs(s.z - r.z) < 1e-9 and s.baseline_days == r.baseline_days
     flagged = {r.country_code for r in stream.flagged.read().collect()}
     assert flagged == {c for c, r in by_rows.items() if r.z is not None and r.z <= -2.0}
+
+
+def silences_plainly(times):
+    """Gaps of over a day after seven days with events, for (country, time) pairs."""
+    day, found, by_country = dt.timedelta(days=1), set(), defaultdict(set)
+    for country, time in times:
+        by_country[country].add(time)
+    newest = max((t for _, t in times), default=None)
+    for country, own in by_country.items():
+        for t in own:
+            later = min((x for x in own if x > t), default=None)
+            usual = all(any(t - (n + 1) * day < x <= t - n * day for x in own) for n in range(7))
+            if usual and (later or newest) > t + day:
+                found.add((country, t, t + day, later))
+    return found
+
+
+def test_silences_of_random_times(spark):
+    draw = random.Random(4)
+    start = dt.datetime(2026, 1, 1)
+    times = {(c, start + dt.timedelta(hours=draw.randrange(0, 24 * 60, 6 if c == "AA" else 9))) for c in ("AA", "BB", "CC") for _ in range(130)}
+    found = silences.silences(spark.createDataFrame(sorted(times), "country_code string, added_at timestamp_ntz"), max(t for _, t in times))
+    assert {tuple(r) for r in found.collect()} == silences_plainly(times) != set()
+
+
+def test_silence_is_raised_once_and_late_events_withdraw_it(spark):
+    """Made-up feed: AA reports daily, falls silent while BB goes on, and a late file ends the silence."""
+    tables, root = tempfile.mkdtemp(prefix="geotone-test-shapes-"), tempfile.mkdtemp(prefix="geotone-test-silence-")
+    square = '{{"type": "Polygon", "coordinates": [[[{0}, 0], [{1}, 0], [{1}, 10], [{0}, 10], [{0}, 0]]]}}'
+    spark.createDataFrame([(1, "A", "AA", square.format(0, 10)), (2, "B", "BB", square.format(10, 20))],
+                          "shape_id long, country string, iso string, geometry string").write.parquet(f"{tables}/country_shapes.parquet")
+    index, bc = shape_index(spark, tables)
+    start = dt.datetime(2026, 1, 1, 12)
+    log = [(k, start + dt.timedelta(days=k), "AA", 14, 0.0, 0.0, 1, 1, "u") for k in range(8)]
+    base = spark.createDataFrame(log, "event_id long, added_at timestamp_ntz, country_code string, root_code int, tone double, "
+                                      "goldstein double, num_sources long, num_articles long, source_url string")
+    store = Store(spark, f"{root}/store")
+    ingest.init_tables(store)
+
+    def after(name, *events):
+        land(f"{root}/landing", [(name, feed_zip(name, [record(str(i), lat="5", lon=lon, added=f"{t:%Y%m%d%H%M%S}") for i, lon, t in events]))])
+        stream = FeedStream(spark, f"{root}/landing", store, base, index, bc, refresh_summary=False, raise_alerts=False, watch_silences=True)
+        stream.run_available()
+        assert stream.final_log().count() > len(log), "a store that was only initialised goes on from the given log"
+        return ({tuple(r) for r in stream.current_silences().collect()}, sorted(tuple(r)[1:3] for r in stream.raised_silences().collect()))
+
+    last, hour = log[-1][1], dt.timedelta(hours=1)
+    assert after("20260109110000.zip", (100, "15", last + 24 * hour)) == (set(), [])
+    since = ("AA", last)
+    assert after("20260109130000.zip", (101, "15", last + 25 * hour)) == ({(*since, last + 24 * hour, None)}, [since])
+    assert after("20260110130000.zip", (102, "15", last + 40 * hour)) == ({(*since, last + 24 * hour, None)}, [since])
+    assert after("20260110140000.zip", (103, "5", last + 20 * hour)) == (set(), [since])
+
+
+def test_silences_of_the_stream_equal_those_of_its_log(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="geotone-test-silences-")
+    files = feed_files(spark, tables)
+    index, bc = shape_index(spark, tables)
+    for part in (files[1::2], files[0::2]):
+        land(f"{root}/landing", part)
+        stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), read_table(spark, tables, "event_log"), index, bc,
+                            refresh_summary=False, raise_alerts=False, watch_silences=True)
+        stream.run_available()
+    times = {(r.country_code, r.added_at) for r in stream.final_log().collect()}
+    assert {tuple(r) for r in stream.current_silences().collect()} == silences_plainly(times)
+
+
+def test_alerts_count_back_from_the_newest_event_after_compaction(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="geotone-test-anchor-")
+    land(f"{root}/landing", feed_files(spark, tables))
+    index, bc = shape_index(spark, tables)
+    base = read_table(spark, tables, "event_log")
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), base, index, bc, refresh_summary=False)
+    stream.run_available()
+    newest = metrics.anchor_value(stream.final_log())
+    assert stream.base_anchor < newest
+    stream.compact()
+    assert stream.base_anchor == newest
