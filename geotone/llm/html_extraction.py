@@ -2,7 +2,8 @@
 
 A page is a sequence of leaf blocks: stretches of text with no block element inside.
 Each block is described by its ancestors' tags, the words in their classes, ids
-and roles, and by its text (length, links, punctuation). The field labels the
+and roles, and by its text (length, links, punctuation). Elements that hold most of the page
+tell nothing about its parts, whatever their names; only the smallest of them counts, as the page's core. The field labels the
 whole sequence at once, as an article's blocks stand together; its weights are learned
 from labelled pages, and the best labelling is found by the Viterbi algorithm.
 """
@@ -23,6 +24,7 @@ from geotone.llm.labelled_pages import MAIN, OTHER, labelled_pages
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role|itemprop|aria-label|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+HREF = re.compile(r"\bhref\b", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content holds no tags: without an end tag they reach to the end of the page.
 RAW = frozenset("script style textarea title iframe".split())
@@ -40,6 +42,16 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 SCOPES = frozenset("body article section main div aside nav header footer td th li table form blockquote".split())
 
 
+@dataclass
+class Element:
+    """A block element, its features, and how much text it holds."""
+
+    tag: str
+    above: int
+    names: frozenset[str]
+    size: int = 0
+
+
 @dataclass
 class Block:
     """Text with white space collapsed, how much of it is linked, and its ancestors' features."""
@@ -58,21 +70,41 @@ def _names(tag: str, attributes: str) -> list[str]:
     return found
 
 
+def core_element(elements: list[Element], places: list[int]) -> int:
+    """The smallest element with the page's first main heading and half of its text; else with nine tenths; else the page.
+
+    ``places`` are the blocks' elements, in page order.
+    """
+    def chain(at: int) -> list[int]:
+        found = [at]
+        while found[-1]:
+            found.append(elements[found[-1]].above)
+        return found
+
+    for heading in ("h1", "h2"):
+        for place in places:
+            if elements[place].tag == heading:
+                return next(e for e in chain(place) if 2 * elements[e].size >= elements[0].size)
+    return max((e for e in range(len(elements)) if 10 * elements[e].size >= 9 * elements[0].size), default=0)
+
+
 def leaf_blocks(page: str | None) -> list[Block]:
     """The page's blocks of text in order; markup may be broken, unclosed or missing."""
     page = page or ""
-    blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = []
+    found: list[tuple[int, str, float]] = []
+    elements = [Element("", 0, frozenset())]
+    stack = [0]
     parts: list[str] = []
     linked = at = 0
-    in_link = False
+    # How many elements are open around the link that the text is in; 0 outside links.
+    link = 0
     endless: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, min(1.0, linked / len(text)), stack[-1][1] | {f"tag:{stack[-1][0]}"} if stack else frozenset()))
+            found.append((stack[-1], text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -80,14 +112,24 @@ def leaf_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = html.unescape(raw)
         parts.append(text)
-        linked += len(text) if in_link else 0
+        linked += len(text) if link else 0
 
-    while token := TOKEN.search(page, at):
+    def close(depth: int) -> None:
+        nonlocal link
+        del stack[depth:]
+        # A link without an end tag ends with the element that it stands in.
+        link = link if link <= depth else 0
+
+    # Past the last ">" there are no tags, only signs that look like the start of one.
+    last = page.rfind(">") + 1
+    while token := TOKEN.search(page, at, last):
         if token.start() > at:
             say(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3]
         if not tag:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                at = len(page)
             continue
         if tag in UNSEEN and not closing:
             if not (attributes or "").endswith("/") and tag not in endless:
@@ -100,29 +142,44 @@ def leaf_blocks(page: str | None) -> list[Block]:
                     endless.add(tag)
             continue
         if tag in INLINE:
-            in_link = (not closing) if tag == "a" else in_link
+            if tag == "a":
+                link = 0 if closing or not HREF.search(attributes) else len(stack)
             if tag == "br":
                 parts.append(" ")
             continue
         end_block()
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            for depth in range(len(stack) - 1, 0, -1):
+                if elements[stack[depth]].tag == tag:
+                    close(depth)
                     break
         elif tag not in VOID:
             closed, stop = CLOSES.get(tag, ({"p"}, SCOPES))
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] in closed:
-                    del stack[depth:]
+            for depth in range(len(stack) - 1, 0, -1):
+                if elements[stack[depth]].tag in closed:
+                    close(depth)
                     break
-                if stack[depth][0] in stop:
+                if elements[stack[depth]].tag in stop:
                     break
-            above = stack[-1][1] if stack else frozenset()
-            stack.append((tag, above.union(_names(tag, attributes))))
+            elements.append(Element(tag, stack[-1], frozenset(_names(tag, attributes))))
+            stack.append(len(elements) - 1)
     say(page[at:])
     end_block()
-    return blocks
+
+    for place, text, _ in found:
+        elements[place].size += len(text)
+    for element in reversed(elements[1:]):
+        elements[element.above].size += element.size
+    core = core_element(elements, [place for place, _, _ in found])
+    outside, around = {0}, core
+    while around:
+        outside.add(around)
+        around = elements[around].above
+    context: list[frozenset[str]] = []
+    for number, element in enumerate(elements):
+        above = context[element.above] if number else frozenset()
+        context.append(frozenset({"in:core"}) if number == core else frozenset() if number in outside else above | element.names)
+    return [Block(text, share, context[place] | {f"tag:{elements[place].tag}"}) for place, text, share in found]
 
 
 def block_features(block: Block) -> list[str]:

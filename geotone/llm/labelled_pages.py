@@ -9,6 +9,7 @@ belongs to the article. All wording is made up.
 from __future__ import annotations
 
 import random
+import re
 
 MAIN, OTHER = "\ue000", "\ue001"
 
@@ -17,7 +18,7 @@ ARTICLES = ["article", "main", "div class='content'", "div id='main-content'", "
             "div itemprop='articleBody'", "div role='main'", "div class='page'", "div"]
 MENUS = ["nav", "div class='menu'", "ul class='navbar nav'", "div id='navigation'", "div role='navigation'", "div class='breadcrumbs'",
          "div class='pagination pager'", "div class='toc links'", "div class='tags categories'"]
-BARS = ["aside", "div class='sidebar'", "div id='side-bar'", "div class='widget'", "div class='related recommended'",
+BARS = ["aside", "aside", "aside class='side'", "div class='sidebar'", "div id='side-bar'", "div class='widget'", "div class='related recommended'",
         "section class='trending popular'", "div class='author-bio'", "div role='complementary'", "div class='promo teaser'"]
 ADVERTS = ["div class='ad'", "div class='ads advert'", "div id='banner-ad'", "div class='sponsored'", "div class='advertisement'",
            "section class='sponsor promo'"]
@@ -26,8 +27,8 @@ NOTICES = ["div class='cookie-notice'", "div id='cookie-banner consent'", "div c
            "section class='notice'", "div class='paywall'"]
 COMMENTS = ["section id='comments'", "div class='comments'", "ol class='comment-list'", "div class='comment'", "div id='discussion'",
             "div class='replies responses'", "section class='reader-comments'", "div id='disqus_thread'", "article class='comment'"]
-HEADS = ["header", "div id='header'", "div class='site-header masthead'", "div class='topbar logo'", "div role='banner'"]
-FEET = ["footer", "div id='footer'", "div class='site-footer copyright'", "div class='legal'", "div role='contentinfo'"]
+HEADS = ["header", "header", "header class='header'", "div id='header'", "div class='site-header masthead'", "div class='topbar logo'", "div role='banner'"]
+FEET = ["footer", "footer", "footer class='footer'", "div id='footer'", "div class='site-footer copyright'", "div class='legal'", "div role='contentinfo'"]
 SYLLABLES = "an be ti re on der la que ou en st mo ka lu vi so ner ing tion es".split()
 
 
@@ -49,9 +50,11 @@ def _article(rng: random.Random, extras: list[str]) -> str:
     for _ in range(rng.randint(1, 12)):
         kind = rng.random()
         if kind < 0.75:
-            blocks.append(_wrap(rng.choice(["p", "p", "p", "div", "p class='lead'"]), text()))
+            blocks.append(_wrap(rng.choice(["p", "p", "p", "div", "p class='lead'"]),
+                                _wrap("a href='/x'", text()) if rng.random() < 0.08 else text()))
         elif kind < 0.83:
-            blocks.append(_wrap(rng.choice(["ul", "ol"]), "".join(_wrap("li", MAIN + _words(rng, 2, 20)) for _ in range(rng.randint(2, 6)))))
+            item = (lambda t: _wrap("a href='/x'", t)) if rng.random() < 0.4 else (lambda t: t)
+            blocks.append(_wrap(rng.choice(["ul", "ol"]), "".join(_wrap("li", item(MAIN + _words(rng, 2, 20))) for _ in range(rng.randint(2, 6)))))
         elif kind < 0.88:
             blocks.append(_wrap(rng.choice(["h2", "h3"]), MAIN + _words(rng, 1, 8)))
         elif kind < 0.93:
@@ -70,7 +73,8 @@ def _other(rng: random.Random, openings: list[str]) -> str:
     if openings is MENUS or rng.random() < 0.25:
         items = "".join(_wrap("li", _wrap("a href='/x'", OTHER + _words(rng, 1, 4))) for _ in range(rng.randint(2, 8)))
         return _wrap(opening, items if opening.startswith(("ul", "ol")) else _wrap("ul", items))
-    parts = [OTHER + _words(rng, *rng.choice([(1, 6), (5, 25), (20, 60)])) for _ in range(rng.choice([1, 1, 2, 4]))]
+    sign = rng.choice(["© 2020 ", "© ", "Copyright © ", ""]) if openings is FEET else ""
+    parts = [OTHER + sign + _words(rng, *rng.choice([(1, 6), (5, 25), (20, 60)])) for _ in range(rng.choice([1, 1, 2, 4]))]
     inner = rng.choice(["p", "div", "li", "h3"])
     return _wrap(opening, parts[0] if len(parts) == 1 and rng.random() < 0.6 else "".join(_wrap(inner, p) for p in parts))
 
@@ -80,7 +84,7 @@ def _form(rng: random.Random) -> str:
                  _wrap("label", OTHER + _words(rng, 1, 6)) + _wrap("p", OTHER + _words(rng, 2, 15)) + _wrap("button", OTHER + _words(rng, 1, 2)))
 
 
-def labelled_pages(count: int = 500, seed: int = 1) -> list[str]:
+def labelled_pages(count: int = 800, seed: int = 1) -> list[str]:
     """``count`` pages whose texts start with ``MAIN`` or ``OTHER``."""
     rng = random.Random(seed)
     pages = []
@@ -94,5 +98,8 @@ def labelled_pages(count: int = 500, seed: int = 1) -> list[str]:
         body = "".join(before) + _wrap(rng.choice(ARTICLES), _article(rng, inside)) + "".join(after)
         if rng.random() < 0.4:
             body = _wrap(rng.choice(["div id='wrapper'", "div class='container'", "div class='page row'"]), body)
+        if rng.random() < 0.2:
+            # Names made by a program say nothing.
+            body = re.sub("(class|id)='[^']*'", lambda _: f"class='x{rng.randrange(16 ** 6):06x}'", body)
         pages.append(f"<html><head><title>x</title></head><body>{body}</body></html>")
     return pages

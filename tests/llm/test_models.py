@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections import Counter
 from itertools import product
 
@@ -174,3 +175,40 @@ def test_main_texts_of_stored_pages(spark, data_root):
     found = queries.main_texts(spark, folder).collect()
     wanted = {i: "\n\n".join(b.text for b in html_extraction.leaf_blocks(h.partition("<article>")[2].partition("</article>")[0])) for i, h in pages.items()}
     assert {r.page_id: r.text for r in found} == wanted
+
+
+#: An article as sites publish it, with a linked paragraph and a list of links of its own; made up for the tests.
+STORY = """<h1>How the river was moved</h1><p>Nobody in the valley had asked for a new river, but in the spring it came anyway, and with it the engineers.</p>
+<p><a href="/report">The full report of the commission, published on Monday, lists forty-one reasons for the move.</a></p>
+<p>Most of them concern the old bridge, which had stood for three hundred years and could not carry the new trains.</p>
+<ul><li><a href="/one">The commission's first letter to the town</a></li><li><a href="/two">The town's answer, which took a year</a></li></ul>
+<p>In the end the water decided, as it always had, and the maps were drawn again.</p>"""
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul></nav>"
+FOOT = "<footer><p>&copy; 2024 The Valley Paper. All rights reserved.</p></footer>"
+SITES = {
+    "plain": f"<html><body>{MENU}<article>{STORY}</article>{FOOT}</body></html>",
+    "open anchor": f"<html><body><a name=top>{MENU}<article>{STORY}</article>{FOOT}</body></html>",
+    "blog software": f"<html><body class='single post comments-open sidebar-right'>{MENU}<div class='entry-content'>{STORY}</div>{FOOT}</body></html>",
+    "wrapper with a sidebar": f"<html><body>{MENU}<div class='main has-sidebar'>{STORY}</div>{FOOT}</body></html>",
+    "form around the page": f"<html><body><form id='aspnetForm'>{MENU}<div class='content'>{STORY}</div>{FOOT}</form></body></html>",
+    "generated names": f"<html><body><div class='css-1x9'>{MENU}<div class='css-8fz'>{STORY}</div><div class='css-k2q'><p>© 2024 The Valley Paper.</p></div></div></body></html>",
+    "many comments": f"<html><body>{MENU}<article>{STORY}</article><section id='comments'>"
+                     + "<div class='comment'><p>I remember the old bridge well, and I never trusted it, to be honest.</p></div>" * 30 + f"</section>{FOOT}</body></html>",
+}
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    return html_extraction.trained_field()
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_whole_articles_of_common_sites(page_model, site):
+    wanted = "\n\n".join(b.text for b in html_extraction.leaf_blocks(STORY))
+    assert html_extraction.main_text(SITES[site], page_model) == wanted
+
+
+def test_unfinished_tags_take_linear_time(page_model):
+    began = time.process_time()
+    assert "the end" in " ".join(b.text for b in html_extraction.leaf_blocks("<p>start</p>" + "<a " * 200_000 + "the end"))
+    assert time.process_time() - began < 5
