@@ -148,9 +148,9 @@ class SnapshotTable:
         inside = keys.join(F.broadcast(ranges), F.col(self.key).between(F.col("first_key"), F.col("last_key")))
         return {row[0] for row in inside.select("part").distinct().collect()}
 
-    def read_all(self) -> DataFrame:
-        """Every committed version together, for append-style tables."""
-        folders = self._committed_folders()
+    def read_all(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """Every committed version together, or only ``versions``, for append-style tables."""
+        folders = {v: name for v, name in self._committed_folders().items() if versions is None or v in versions}
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         if not folders:
             return self.spark.createDataFrame([], self.schema)

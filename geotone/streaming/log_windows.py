@@ -2,9 +2,9 @@
 
 Stored log files are read with the Parquet stream source. Windows are
 aggregated in update mode with no watermark, so late rows are always counted
-and their window's row is revised; each micro-batch writes the revised rows
-into a versioned result table (version = batch id + 1, skipped if already
-committed, so a replayed batch changes nothing).
+and their window's row is revised; each micro-batch writes only the revised rows, as a
+version of the result table (version = batch id + 1, skipped if already
+committed, so a replayed batch changes nothing). A window's last row is the one that counts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from geotone.sinks.store import SnapshotTable
 LOG_FILE_SCHEMA = ("event_id bigint, added_at timestamp_ntz, country_code string, root_code int, "
                    "tone double, goldstein double, num_sources bigint, num_articles bigint, "
                    "source_url string")
-WINDOW_SCHEMA = "country_code string, window_start timestamp_ntz, events bigint, avg_tone double"
+WINDOW_SCHEMA = "country_code string, window_start timestamp_ntz, events bigint, avg_tone double, batch_id bigint"
 FILES_PER_BATCH = 200
 # The file source skips files much older than the newest; late files count too.
 MAX_FILE_AGE = "36500d"
@@ -44,12 +44,12 @@ class WindowedToneStream:
                 .select("country_code", F.col("w.start").alias("window_start"), "events", "avg_tone"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in self.result.versions():
-            return
-        prev = self.result.read_version(max(v for v in self.result.versions() if v < version))
-        kept = prev.join(batch, ["country_code", "window_start"], "left_anti")
-        self.result.write(kept.unionByName(batch.select(*prev.columns)), version)
+        self.result.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id + 1)
+
+    def windows(self) -> DataFrame:
+        """Every window as the last batch that touched it left it."""
+        last = F.max_by(F.struct("events", "avg_tone"), "batch_id").alias("last")
+        return self.result.read_all().groupBy("country_code", "window_start").agg(last).select("country_code", "window_start", "last.*")
 
     def run_available(self) -> DataFrame:
         query = (self.aggregated().writeStream.outputMode("update")
@@ -58,7 +58,7 @@ class WindowedToneStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-        return self.result.read()
+        return self.windows()
 
 
 def hourly_counts(spark: SparkSession, source: str, out_root: str) -> DataFrame:

@@ -85,14 +85,34 @@ def test_log_window_streams(spark, data_root):
 def test_compacted_log_equals_stream_result(spark, data_root):
     tables = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="geotone-test-compact-")
-    land(f"{root}/landing", feed_files(spark, tables))
+    files, base = feed_files(spark, tables), read_table(spark, tables, "event_log")
+    land(f"{root}/landing", files[::2])
     index, bc = shape_index(spark, tables)
-    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"),
-                        read_table(spark, tables, "event_log"), index, bc, files_per_batch=4,
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), base, index, bc, files_per_batch=4,
                         refresh_summary=False, raise_alerts=False)
     stream.run_available()
     expected = rows(stream.final_log())
     assert rows(stream.compact()) == expected == rows(stream.final_log())
+    # Compacting again leaves the next batch its version.
+    stream.compact()
+    land(f"{root}/landing", files[1::2])
+    stream.run_available()
+    whole = ingest.ingest_files(spark, tables, Store(spark, f"{root}/batch"), None, base).log
+    assert rows(stream.final_log()) == rows(whole) != expected
+
+
+def test_a_batch_writes_only_its_own_rows(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="geotone-test-own-rows-")
+    files = feed_files(spark, tables)
+    index, bc = shape_index(spark, tables)
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), read_table(spark, tables, "event_log"), index, bc,
+                        refresh_summary=False, raise_alerts=False)
+    for some in (files[::2], files[1::2]):
+        land(f"{root}/landing", some)
+        stream.run_available()
+    names = [{r.arrival.file_name for r in stream.delta.read_version(v).collect()} for v in (2, 4)]
+    assert names[0] and names[1] and names[0] <= {n for n, _ in files[::2]} and names[1] <= {n for n, _ in files[1::2]}
 
 
 def test_replayed_batch_changes_nothing(spark, data_root):
