@@ -103,12 +103,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, block_words: int = 512,
                 seed: int = 0) -> DataFrame:
     """The mix as pieces: ``slot, doc_id, source, size, source_size, target,
-    first, from_word, to_word``.
+    first, nth, pass_no, from_word, to_word``.
 
     A piece is words ``from_word`` up to ``to_word`` of the document, counted from
-    0; ``slot`` orders the mix. A document appears in up to ``max_epochs`` passes
-    over its source. Documents that the mix leaves out, those without a word
-    included, keep one row whose slot and words are NULL. A NULL source is a
+    0; ``slot`` orders the mix, and only blocks that the schedule gives a slot are taken. A document
+    appears in up to ``max_epochs`` passes (``pass_no``) over its source; ``nth`` tells repeated rows apart.
+    Documents that the mix leaves out, those without a word included, keep a row whose slot and words are NULL. A NULL source is a
     source of its own; repeated rows each count; an empty table gives an
     empty result. The same rows, weights and seed give the same mix.
     """
@@ -118,10 +118,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              max_epochs).checkpoint()
     buckets = sized.count() // BUCKET_ROWS + 1
     place = F.xxhash64(F.lit(seed), "doc_id", "size")
+    nth = F.row_number().over(Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id"))
     known = targets.withColumnRenamed("source", "_source")
     streams = _before(
         sized.join(known, sized["source"].eqNullSafe(known["_source"])).drop("_source", "low", "high")
-        .withColumn("place", place).withColumn("bucket", F.pmod("place", F.lit(buckets))),
+        .withColumn("place", place).withColumn("bucket", F.pmod("place", F.lit(buckets))).withColumn("nth", nth),
         F.col("size"), ["place", "doc_id"])
     epochs = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")) - 1)))
     start = F.col("epoch") * F.col("source_size") + F.col("first")
@@ -129,25 +130,27 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .withColumn("end", F.least(F.col("start") + F.col("size"), "quota")))
     turns = F.when(F.col("end") > F.col("start"),
                    F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))
-    pieces = (spans.withColumn("turn", F.explode_outer(turns))
-              .withColumn("from_word", F.when(F.col("turn").isNotNull(), F.greatest("start", F.col("turn") * block_words) - F.col("start")))
-              .withColumn("to_word", F.when(F.col("turn").isNotNull(), F.least("end", (F.col("turn") + 1) * block_words) - F.col("start"))))
-    return (pieces.join(slot_schedule(targets, block_words), ["source_no", "turn"], "left")
-            .select("slot", "doc_id", "source", "size", "source_size", "target", "first", "from_word", "to_word"))
+    placed = spans.withColumn("turn", F.explode_outer(turns)).join(slot_schedule(targets, block_words), ["source_no", "turn"], "left")
+    taken = F.col("slot").isNotNull()
+    return placed.select(
+        "slot", "doc_id", "source", "size", "source_size", "target", "first", "nth", F.col("epoch").alias("pass_no"),
+        F.when(taken, F.greatest("start", F.col("turn") * block_words) - F.col("start")).alias("from_word"),
+        F.when(taken, F.least("end", (F.col("turn") + 1) * block_words) - F.col("start")).alias("to_word"))
 
 
 def words_taken(mix: DataFrame) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken`` per document of a mix."""
-    return (mix.groupBy("doc_id", "source", "size", "source_size", "target", "first")
-            .agg(F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken")).drop("first"))
+    return (mix.groupBy("doc_id", "source", "size", "source_size", "target", "first", "nth")
+            .agg(F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken")).drop("first", "nth"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **how) -> DataFrame:
     """``docs`` as the mix has them: a document once for every pass over its source that
-    takes any of its words, whole each time, and not at all if none does."""
+    takes any of its words, whole each time, and not at all if none does. They come in the order
+    of the mix, each where the pass first takes it, so every stretch has the wanted proportions."""
     mix = mix_sources(docs, id_col, text_col, source_col, **how)
-    copies = (words_taken(mix).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")))
+    copies = (mix.where("slot is not null").groupBy(F.col("doc_id").alias("_id"), "pass_no")
+              .agg(F.min("slot").alias("_slot")).drop("pass_no").checkpoint())
     return (docs.join(bounded_broadcast(copies), F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+            .orderBy("_slot", "_id").select(*docs.columns))

@@ -17,8 +17,10 @@ from geotone.llm.words import SPACE, word_array
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-#: Ratio and the least distance from the median that counts as odd, whatever the spread.
-RATIOS = {"symbol_ratio": 0.05, "dup_line_ratio": 0.4, "repeat_ratio": 0.2, "capital_ratio": 0.3, "mean_word": 6.0}
+#: Ratio and the least distance from the median that counts as odd. It decides only where a group has next
+#: to no spread of its own, as with ratios that are zero in most documents.
+RATIOS = {"symbol_ratio": 0.05, "dup_line_ratio": 0.4, "repeat_ratio": 0.2, "capital_ratio": 0.03, "mean_word": 0.5}
+UPPER = 0.8
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -69,10 +71,10 @@ def ratios(measured: DataFrame) -> DataFrame:
         "mean_word": per("word_chars", "n_words")})
 
 
-def adaptive_fences(rated: DataFrame, least_rows: int = 50, reach: float = 6.0) -> DataFrame:
+def adaptive_fences(rated: DataFrame, least_rows: int = 50, reach: float = 12.0) -> DataFrame:
     """``lang, source`` and a fence per ratio: the median plus ``reach`` times the
-    distance from the median to the third quartile, or plus the ratio's least distance
-    if that is more. Quantiles come from KLL sketches of all documents with a word."""
+    distance from the median to the ``UPPER`` quantile, or plus the ratio's least distance
+    if that is more. Junk in up to a fifth of a group doesn't move its fences. Quantiles come from KLL sketches of all documents with a word."""
     names = list(RATIOS)
     groups = (rated.where("n_words > 0").groupBy("lang", "source")
               .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in names]))
@@ -81,7 +83,7 @@ def adaptive_fences(rated: DataFrame, least_rows: int = 50, reach: float = 6.0)
 
     def fence(r: str, slack: float) -> Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(r)).otherwise(F.col(f"lang_{r}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
         return (middle + F.greatest(F.lit(slack), reach * (upper - middle))).alias(f"{r}_fence")
 
     return both.select("g.lang", "g.source", *[fence(r, s) for r, s in RATIOS.items()])

@@ -95,7 +95,8 @@ def count_links(members: DataFrame, least_cosine: float) -> DataFrame:
             linked &= tile[:, None] != tile[None, :]
         return pd.DataFrame({"node": pair["node"], "links": linked @ copies})
 
-    return (paired.groupBy("root", "t1", "t2").applyInPandas(tally, "node long, links long")
+    # Spark would keep the rows dealt by root alone, which leaves a large component's tiles to one task.
+    return (paired.repartition("root", "t1", "t2").groupBy("root", "t1", "t2").applyInPandas(tally, "node long, links long")
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -100,19 +101,22 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, list[str]], bytes]]:
-    """Headers (lower-case names) and block of each whole record; a record cut short ends the archive."""
-    while line := stream.readline():
-        if not line.startswith(b"WARC/"):
-            continue
-        headers: dict[str, list[str]] = {}
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            headers.setdefault(name.strip().lower(), []).append(value.strip())
-        size = int(headers.get("content-length", ["0"])[0])
-        block = stream.read(size)
-        if len(block) < size:
-            return
-        yield headers, block
+    """Headers (lower-case names) and block of each whole record; a record cut short or packed wrongly ends the archive."""
+    try:
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            headers: dict[str, list[str]] = {}
+            while (line := stream.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers.setdefault(name.strip().lower(), []).append(value.strip())
+            size = int(headers.get("content-length", ["0"])[0])
+            block = stream.read(size)
+            if len(block) < size:
+                return
+            yield headers, block
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return
 
 
 def describe_record(headers: dict[str, list[str]], block: bytes, payloads: bool) -> tuple:
@@ -154,22 +158,39 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     return files.select("content").mapInPandas(parse, RECORD)
 
 
+def nearest_captures(records: DataFrame) -> DataFrame:
+    """``record_id, capture``: the response, revisit or resource record that each other record
+    reaches in the fewest steps along concurrent-to identifiers (the least identifier of several).
+
+    Each step looks only at links of records that no step has reached yet, so usual archives,
+    whose metadata lie two steps away, take two, and a longer chain costs only its own links.
+    """
+    is_main = F.col("record_type").isin(*MAIN_TYPES)
+    mains = records.where(is_main).select("record_id").distinct()
+    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    either = named.unionByName(named.select(F.col("other").alias("record_id"), F.col("record_id").alias("other")))
+    links = either.distinct().join(mains, "record_id", "left_anti").checkpoint()
+    reached = mains.select("record_id", F.col("record_id").alias("capture"))
+    found = reached.where(F.lit(False))
+    while not links.isEmpty():
+        last = reached.withColumnRenamed("record_id", "other")
+        reached = links.join(last, "other").groupBy("record_id").agg(F.min("capture").alias("capture")).checkpoint()
+        if reached.isEmpty():
+            break
+        found = found.unionByName(reached)
+        links = links.join(reached, "record_id", "left_anti").checkpoint()
+    return found
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id, response, request, metadata`` (an array).
 
     ``response`` holds the response, revisit or resource record. Other records reach it
-    by a concurrent-to identifier of either side, directly or through one other
-    record. Records that reach none share a row, with a NULL response, with
-    the record they name.
+    by concurrent-to identifiers of either side, through any number of other
+    records. Records that reach none share a row, with a NULL response, with
+    the record they name. Without records there are no captures.
     """
-    ids = records.select("record_id", "record_type", F.explode_outer("concurrent_to").alias("other"))
-    named = ids.where("other is not null").select("record_id", "other")
-    links = named.unionByName(named.select(F.col("other").alias("record_id"), F.col("record_id").alias("other"))).distinct()
-    mains = ids.where(F.col("record_type").isin(*MAIN_TYPES)).select(F.col("record_id").alias("other")).distinct()
-    near = links.join(mains, "other").select("record_id", F.col("other").alias("capture"))
-    far = (links.join(near.withColumnRenamed("record_id", "other"), "other").select("record_id", "capture"))
-    found = (near.withColumn("steps", F.lit(1)).unionByName(far.withColumn("steps", F.lit(2)))
-             .groupBy("record_id").agg(F.min(F.struct("steps", "capture"))["capture"].alias("capture")))
+    found = nearest_captures(records)
     own = F.when(F.col("record_type").isin(*MAIN_TYPES), F.col("record_id"))
     capture = F.coalesce(own, "capture", F.get("concurrent_to", F.lit(0)), "record_id")
     row = F.struct(*[c for c in records.columns if c != "concurrent_to"])

@@ -1,6 +1,9 @@
 """Web archives, source mixes and vector links against plain-Python versions."""
 
+import gzip
 import hashlib
+import io
+import random
 from collections import Counter
 
 import numpy as np
@@ -63,6 +66,27 @@ def test_records_join_through_each_other(spark):
     assert found == {"r1": ("q1", ["m1"]), "r2": ("q2", []), "gone": (None, ["alone"])}
 
 
+def test_records_join_through_long_chains(spark):
+    """Links in either direction, a circle without a response, and two responses at unequal distance."""
+    chain = [f"m{i}" for i in range(7)]
+    rows = [("r1", "response", []), ("r2", "revisit", ["m6"]), ("c1", "metadata", ["c2"]), ("c2", "metadata", ["c1"])]
+    rows += [(name, "metadata", [chain[i - 1] if i else "r1"]) for i, name in enumerate(chain)]
+    random.Random(1).shuffle(rows)
+    records = spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")
+    found = {r.record_id: r.capture for r in warc.nearest_captures(records).collect()}
+    assert found == {name: "r1" if i <= 3 else "r2" for i, name in enumerate(chain)}
+    assert warc.assemble_captures(records.where("record_id = ''")).isEmpty()
+
+
+def test_archives_cut_short_keep_their_whole_records():
+    whole = b"".join(b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 5000\r\n\r\n%s\r\n\r\n" % (i, random.Random(i).randbytes(5000)) for i in range(6))
+    packed = gzip.compress(whole)
+    read = lambda content: len(list(warc.parse_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))))))
+    assert read(packed) == 6 and 1 <= read(packed[:len(packed) // 2]) <= 3
+    spoilt = packed[:len(packed) // 2] + b"\0" * 2000 + packed[len(packed) // 2 + 2000:]
+    assert read(spoilt) <= 6 and read(b"\x1f\x8b junk") == 0
+
+
 def targets(sizes, weights=(5, 2, 1), most=3):
     """Targets by filling up one source after another."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -113,6 +137,19 @@ def test_mix_of_odd_sources(spark):
     assert max(r["count"] for r in again) == 3 and {r.doc_id for r in again} <= {r[0] for r in rows if (r[1] or "").strip()}
 
 
+def test_mix_takes_what_the_schedule_places(spark, monkeypatch):
+    rows = [(i, "one two three four", "ab"[i % 2]) for i in range(600)] + [(7, " ", "a"), (7, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.words_taken(mixing.mix_sources(docs, block_words=16)).count() == len(rows)
+    # The documents' order keeps the shares of 5 to 2 in every stretch of the mix.
+    order = [r.source for r in mixing.mixed_documents(docs, block_words=16).collect()]
+    assert all(abs(order[i:i + 100].count("a") / 100 - 5 / 7) < 0.12 for i in range(0, len(order) - 100, 20))
+    planned = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda *how: planned(*how).where("slot < 10"))
+    taken = mixing.words_taken(mixing.mix_sources(docs, block_words=16)).agg(F.sum("taken")).first()[0]
+    assert taken == 160
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 16))
