@@ -1,6 +1,6 @@
 """Preparing a training corpus: raw documents in, sampled token sequences out.
 
-Each stage reads what the stage before it wrote, so a failed run can go on from the
+Each stage reads what the stage before it wrote, so a stopped run can go on from its
 last whole stage, and returns the columns of ``documents`` (the last one returns pieces).
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geotone.llm import mixing, quality_classifier, secrets, segmentation, simhash
 from geotone.llm.queries import id_remainder
 from geotone.session import new_run_dir
+from geotone.sinks.store import SnapshotTable
 from geotone.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
@@ -53,12 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents; every stage's result is kept in one run folder."""
-    folder = new_run_dir(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the stored documents; every stage's result is kept in one run folder.
+
+    Given the ``folder`` of a run that stopped, it goes on after that run's last whole stage.
+    """
+    folder = folder or new_run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        kept = SnapshotTable(spark, f"{folder}/{number}")
+        docs = kept.read() if kept.exists() else kept.write(stage(spark, docs, sf_dir))
     return docs
