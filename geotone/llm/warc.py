@@ -166,10 +166,10 @@ def nearest_captures(records: DataFrame) -> DataFrame:
     whose metadata lie two steps away, take two, and a longer chain costs only its own links.
     """
     is_main = F.col("record_type").isin(*MAIN_TYPES)
-    mains = records.where(is_main).select("record_id").distinct()
+    mains = records.where(is_main).select("record_id")
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     either = named.unionByName(named.select(F.col("other").alias("record_id"), F.col("record_id").alias("other")))
-    links = either.distinct().join(mains, "record_id", "left_anti").checkpoint()
+    links = either.join(mains, "record_id", "left_anti").checkpoint()
     reached = mains.select("record_id", F.col("record_id").alias("capture"))
     found = reached.where(F.lit(False))
     while not links.isEmpty():
