@@ -88,8 +88,10 @@ def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = new_run_dir(spark, "captures")
     warc.write_captures(read_table(spark, tables, "pages", ["page_id", "url", "html"]), path)
-    # Joined several times below: stored, so that the archives are unpacked once.
-    records = warc.read_records(spark, path, payloads=False).checkpoint()
+    # Joined several times below: stored, so that the archives are unpacked once; as Parquet, each join reads only its columns.
+    stored = new_run_dir(spark, "capture-records")
+    warc.read_records(spark, path, payloads=False).write.option("compression", "zstd").parquet(stored)
+    records = spark.read.parquet(stored)
     captures = warc.assemble_captures(records)
     found = captures.select(
         "capture_id", F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"), "response.payload_bytes",
