@@ -75,6 +75,88 @@ def test_common_words_are_counted_in_every_document(spark):
     assert set(pitman_yor.common_words(docs, 31)) == {b"x", *(b"w%d" % i for i in range(0, 12_000, 400))}
 
 
+def seating_weights(customers, discount):
+    """Every way to seat customers one by one, by its number of tables: summed weights, opening weights aside."""
+    weights = Counter()
+
+    def seat(tables, left, weight):
+        if not left:
+            weights[len(tables)] += weight
+            return
+        for i, size in enumerate(tables):
+            seat(tables[:i] + [size + 1] + tables[i + 1:], left - 1, weight * (size - discount))
+        seat(tables + [1], left - 1, weight)
+
+    seat([], customers, 1.0)
+    return weights
+
+
+def test_drawn_tables_follow_the_seatings():
+    rng, n = np.random.default_rng(0), 40_000
+    for customers, opening, discount in product((2, 3, 6), (0.05, 1.0, 20.0), (0.3, 0.7)):
+        weights = {t: w * opening ** t for t, w in seating_weights(customers, discount).items()}
+        drawn = Counter(pitman_yor.draw_tables(np.full(n, customers), np.full(n, opening), discount, rng).tolist())
+        assert all(abs(drawn[t] / n - w / sum(weights.values())) < 0.015 for t, w in weights.items())
+
+
+def test_drawn_tables_of_many_customers(monkeypatch):
+    """Counts beyond the exact range, against the exact distribution of a wider range."""
+    rng, n = np.random.default_rng(0), 20_000
+    for customers, opening in product((100, 400), (1e-3, 1.0, 10.0, 200.0)):
+        count, weight = np.full(n, customers), np.full(n, opening)
+        found = pitman_yor.draw_tables(count, weight, 0.6, rng)
+        with monkeypatch.context() as wider:
+            wider.setattr(pitman_yor, "EXACT", 400)
+            pitman_yor.seatings.cache_clear()
+            wanted = pitman_yor.draw_tables(count, weight, 0.6, rng)
+        pitman_yor.seatings.cache_clear()
+        assert math.isclose(found.mean(), wanted.mean(), rel_tol=0.03) and math.isclose(found.std(), wanted.std(), rel_tol=0.1, abs_tol=0.02)
+    assert pitman_yor.draw_tables(np.array([10 ** 12]), np.array([50.0]), 0.6, rng)[0] > 16
+
+
+def test_chances_equal_those_of_all_seatings(spark):
+    """A corpus small enough to list every number of tables of every word in every restaurant."""
+    texts = ["a b a", "a b", "b a a c"]
+    context = pitman_yor.common_words(spark.createDataFrame([(t,) for t in texts], "text string"), 1)
+    stored, model, _ = pitman_yor.fit(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), context, rounds=6, samples=3000)
+    hashes, word, at, _ = pitman_yor.number_tokens(texts, context)
+    pairs = sorted(Counter(zip(hashes[word].tolist(), at.tolist())).items())
+    words, rising = sorted(set(hashes.tolist())), lambda x, step, n: math.prod(x + step * i for i in range(n))
+    total, parent, chance = 0.0, Counter(), Counter()
+    for tables in product(*[range(1, n + 1) for _, n in pairs]):
+        opened, seated = Counter(), Counter()
+        weight = 1.0
+        for ((w, u), n), t in zip(pairs, tables):
+            opened[u] += t
+            seated[w] += t
+            weight *= seating_weights(n, model.discount)[t]
+        weight *= math.prod(rising(model.strength, model.discount, t) for t in opened.values())
+        everyone = sum(tables)
+        for above in product(*[seating_weights(seated[w], model.parent_discount).items() for w in words]):
+            top = sum(t for t, _ in above)
+            p = (weight * math.prod(x for _, x in above) * rising(model.parent_strength, model.parent_discount, top)
+                 / rising(model.parent_strength, 1, everyone) / (len(words) + 1) ** top)
+            total += p
+            new = (model.parent_strength + model.parent_discount * top) / (len(words) + 1)
+            chances = {w: (seated[w] - model.parent_discount * t + new) / (model.parent_strength + everyone) for w, (t, _) in zip(words, above)}
+            for w, x in chances.items():
+                parent[w] += p * x
+            for ((w, u), n), t in zip(pairs, tables):
+                own = n - model.discount * t + (model.strength + model.discount * opened[u]) * chances[w]
+                chance[w, u] += p * own / (model.strength + model.customers[u])
+    sums = pitman_yor.chance_totals(stored, model)
+    for r in stored.collect():
+        assert math.isclose(r.parent, parent[r.word] / total, rel_tol=0.05)
+        assert all(math.isclose(x / sums[u], chance[r.word, u] / total, rel_tol=0.05) for u, x in zip(r.contexts, r.chances))
+
+
+def test_common_words_keep_their_table_when_many_tie(spark):
+    training = docs_of(spark, [" ".join(f"w{i}" for i in range(500))] * 3)
+    stored, model, _ = pitman_yor.fit(training.select("text"), {b"w0": 0})
+    words, counts, _ = pitman_yor.common_table(stored, model, pitman_yor.chance_totals(stored, model), 100)
+    assert 50 < len(words) <= 100 and set(counts) == {3}
+
+
 def test_scores_without_training_rows(spark):
     docs = docs_of(spark, ["a b", None, ""])
     found = pitman_yor.score_texts(docs, docs.where(F.lit(False))).collect()
