@@ -54,7 +54,7 @@ def features(text: str | None, seen: dict[str, tuple[int, int]], bits: int = BIT
     return found, values / np.sqrt(values @ values)
 
 
-def train_ftrl(rows: Iterable[tuple[np.ndarray, np.ndarray, int]], bits: int = BITS, alpha: float = 1.0,
+def train_ftrl(rows: Iterable[tuple[np.ndarray, np.ndarray, int]], bits: int = BITS, alpha: float = 10.0,
                beta: float = 1.0, l1: float = 0.02, l2: float = 0.1, epochs: int = 4,
                zero_weight: float = 3.0) -> np.ndarray:
     """Weights of one logistic model, the bias last, by per-coordinate FTRL-proximal steps.
