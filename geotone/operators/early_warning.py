@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +56,9 @@ def escalation_risks(series: DataFrame, last_day: date, threshold: float = DEFAU
     if 0 < share < 1:
         # The penalty keeps the risks near the overall share where history is short.
         model = LogisticRegression(regParam=0.02, maxIter=50).fit(history)
-        latest = model.transform(latest).withColumn("risk", vector_to_array("probability")[1])
+        # From the weights, as the fitted model holds its session, which can't be sent to tasks once a write has been observed.
+        odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+        latest = latest.withColumn("risk", 1 / (1 + F.exp(-odds)))
     else:
         latest = latest.withColumn("risk", F.lit(share))
     history.unpersist()

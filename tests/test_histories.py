@@ -7,6 +7,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from geotone.operators import dyads, early_warning, level_shifts, nowcast
 from geotone.plans import feed_jobs, log_jobs
@@ -165,3 +167,17 @@ def test_later_events_change_no_earlier_risk(spark, data_root):
     assert risks(series) == pytest.approx(risks(series.where(series.day <= cut)))
     none = early_warning.escalation_risks(series.where(series.day > cut), last).collect()
     assert none and {r.risk for r in none} == {0.0}
+
+
+def test_warnings_after_an_observed_write(spark):
+    """A session that has observed a write can't be sent to tasks; the fitted model must not take it there."""
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    # Made-up series: AA is flagged every third day, BB never.
+    series = spark.createDataFrame([(c, DAY + dt.timedelta(days=d), -3.0 if c == "AA" and d % 3 == 0 else 0.5) for c in ("AA", "BB") for d in range(90)],
+                                   "country_code string, day date, z double")
+    found = defaultdict(list)
+    for r in early_warning.escalation_risks(series, DAY + dt.timedelta(days=89)).collect():
+        found[r.country_code].append(r.risk)
+    assert len(found["AA"]) == len(found["BB"]) == 37 and min(found["AA"]) > max(found["BB"])
