@@ -6,7 +6,9 @@ import random
 import tempfile
 from collections import defaultdict
 
+import pytest
 from feedfiles import feed_zip, record
+from pyspark.sql import functions as F
 
 from geotone.operators import metrics, silences
 from geotone.operators.merge import LOG_COLUMNS
@@ -237,3 +239,23 @@ def test_alerts_count_back_from_the_newest_event_after_compaction(spark, data_ro
     assert stream.base_anchor < newest
     stream.compact()
     assert stream.base_anchor == newest
+
+
+def one_batch(spark, tables, **steps):
+    """A stream that has taken a first batch of files, with the steps asked for."""
+    root = tempfile.mkdtemp(prefix="geotone-test-one-batch-")
+    land(f"{root}/landing", feed_files(spark, tables))
+    index, bc = shape_index(spark, tables)
+    steps = {"refresh_summary": False, "raise_alerts": False, "watch_silences": False} | steps
+    stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), read_table(spark, tables, "event_log"), index, bc, **steps)
+    return stream, spark.read.format("binaryFile").load(f"{root}/landing")
+
+
+@pytest.mark.parametrize("step", ["refresh_summary"])
+def test_a_batch_does_not_merge_the_whole_log(spark, data_root, monkeypatch, step):
+    stream, batch = one_batch(spark, f"{data_root}/sf0.001", **{step: True})
+    merged = []
+    with monkeypatch.context() as m:
+        m.setattr(stream, "log_with", lambda *a, **k: merged.append(a) or FeedStream.log_with(stream, *a, **k))
+        stream.process_batch(batch, 0)
+    assert not merged and stream.final_log().count() > stream.base.count()
