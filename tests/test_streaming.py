@@ -251,7 +251,7 @@ def one_batch(spark, tables, **steps):
     return stream, spark.read.format("binaryFile").load(f"{root}/landing")
 
 
-@pytest.mark.parametrize("step", ["refresh_summary", "raise_alerts"])
+@pytest.mark.parametrize("step", ["refresh_summary", "raise_alerts", "watch_silences"])
 def test_a_batch_does_not_merge_the_whole_log(spark, data_root, monkeypatch, step):
     stream, batch = one_batch(spark, f"{data_root}/sf0.001", **{step: True})
     merged = []
