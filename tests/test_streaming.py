@@ -259,3 +259,12 @@ def test_a_batch_does_not_merge_the_whole_log(spark, data_root, monkeypatch, ste
         m.setattr(stream, "log_with", lambda *a, **k: merged.append(a) or FeedStream.log_with(stream, *a, **k))
         stream.process_batch(batch, 0)
     assert not merged and stream.final_log().count() > stream.base.count()
+
+
+def test_a_batch_does_not_send_the_boundaries_through_the_driver(spark, data_root, monkeypatch):
+    stream, batch = one_batch(spark, f"{data_root}/sf0.001")
+    sent = []
+    with monkeypatch.context() as m:
+        m.setattr(F, "broadcast", lambda df: sent.append(df) or df)
+        stream.process_batch(batch, 0)
+    assert not sent and stream.final_log().count() > stream.base.count()
