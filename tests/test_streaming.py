@@ -268,3 +268,18 @@ def test_a_batch_does_not_send_the_boundaries_through_the_driver(spark, data_roo
         m.setattr(F, "broadcast", lambda df: sent.append(df) or df)
         stream.process_batch(batch, 0)
     assert not sent and stream.final_log().count() > stream.base.count()
+
+
+def test_a_batch_needs_few_tasks_whatever_the_number_of_shuffle_partitions(spark, data_root):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        stream, batch = one_batch(spark, f"{data_root}/sf0.001", watch_silences=True)
+        spark.sparkContext.setJobGroup("one batch", "one batch")
+        stream.process_batch(batch, 0)
+        jobs = spark.sparkContext.statusTracker()
+        stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup("one batch") for s in jobs.getJobInfo(j).stageIds]
+        assert 0 < max(s.numTasks for s in stages if s and s.numCompletedTasks) < 64
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
