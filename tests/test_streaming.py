@@ -184,6 +184,17 @@ def test_silences_of_random_times(spark):
     assert {tuple(r) for r in found.collect()} == silences_plainly(times) != set()
 
 
+def test_silences_depend_only_on_the_first_and_last_event_of_each_day(spark):
+    draw = random.Random(5)
+    start = dt.datetime(2026, 1, 1)
+    times = {(c, start + dt.timedelta(hours=draw.randrange(0, 24 * 90))) for c in ("AA", "BB") for _ in range(600)}
+    times |= {("CC", start + dt.timedelta(days=d, minutes=draw.randrange(0, 1440))) for d in range(90) for _ in range(2)}
+    ends = silences.day_ends(spark.createDataFrame(sorted(times), "country_code string, added_at timestamp_ntz"))
+    assert ends.count() <= 2 * len({(c, t.date()) for c, t in times}) < len(times)
+    found = silences.silences(ends, max(t for _, t in times))
+    assert {tuple(r) for r in found.collect()} == silences_plainly(times) != set()
+
+
 def test_silence_is_raised_once_and_late_events_withdraw_it(spark):
     """Made-up feed: AA reports daily, falls silent while BB goes on, and a late file ends the silence."""
     tables, root = tempfile.mkdtemp(prefix="geotone-test-shapes-"), tempfile.mkdtemp(prefix="geotone-test-silence-")
