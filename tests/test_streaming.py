@@ -294,3 +294,17 @@ def test_a_batch_needs_few_tasks_whatever_the_number_of_shuffle_partitions(spark
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_alerts_count_back_from_the_newest_event_that_is_left(spark, data_root):
+    """Made-up feed: a late file with an earlier name moves the newest event back in time."""
+    tables, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="geotone-test-newest-")
+    index, bc = shape_index(spark, tables)
+    place = read_table(spark, tables, "event_points").first().asDict()
+    late = dt.datetime(2030, 1, 2)
+    for name, added in (("20300102000000.zip", late), ("20300101000000.zip", late - dt.timedelta(hours=9))):
+        land(f"{root}/landing", [(name, feed_zip(name, [record("99", lat=str(place["lat"]), lon=str(place["lon"]), added=f"{added:%Y%m%d%H%M%S}")]))])
+        stream = FeedStream(spark, f"{root}/landing", Store(spark, f"{root}/store"), read_table(spark, tables, "event_log"), index, bc,
+                            refresh_summary=False)
+        stream.run_available()
+        assert stream.newest == metrics.anchor_value(stream.final_log()) == added
