@@ -32,7 +32,7 @@ SPACE = "▁"
 LITERAL = "\udc81"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Characters of texts in a batch (few enough for a processor's cache), and of distinct chunks to remember between batches.
-BATCH_CHARS, CHUNK_CHARS = 300_000, 2_000_000
+BATCH_CHARS, CHUNK_CHARS = 300_000, 1_000_000
 MIXER, STRIDE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA0761D6478BD642F)
 
 

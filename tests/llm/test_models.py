@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import time
 from collections import Counter
 from itertools import product
@@ -180,6 +181,14 @@ def test_segmentations_spell_their_texts(spark):
     assert segmentation.sample_segmentations(docs.where(F.lit(False)), PIECES).isEmpty()
 
 
+def test_remembered_words_take_bounded_memory():
+    known, draw, most = segmentation.KnownChunks(segmentation.PieceModel.load(PIECES)), random.Random(3), 0
+    for _ in range(10):
+        known.look_up([" ".join("".join(draw.choices("etaoinshr", k=9)) for _ in range(25_000))])
+        most = max(most, sum(column.room.nbytes for column in known.columns.values()))
+    assert 0 < most < 150e6
+
+
 def test_samples_follow_the_distribution_without_replacement():
     """Every segmentation of a short text, enumerated: first draws follow their chances, second ones those that remain."""
     model = segmentation.PieceModel.load(PIECES)
