@@ -35,6 +35,8 @@ CAPACITY = 200_000
 FILTER_BITS = 26
 #: Words that a task handles at a time.
 SLICE_WORDS = 1_000_000
+#: Distinct phrases that a task counts before it passes them on.
+HELD_PHRASES = 300_000
 MIX = np.int64(0x5851F42D4C957F2D)
 
 
@@ -143,22 +145,36 @@ def surviving_phrases(texts: DataFrame, sizes: range, bits: np.ndarray, filtered
     return dealt.repartition(parts, "part").mapInArrow(merge, "key long")
 
 
-def count_phrases(texts: DataFrame, sizes: range, bits: np.ndarray, threshold: int) -> DataFrame:
-    """``lang, phrase, a``: exact counts, from ``threshold`` on, of the phrases in the filter."""
+def task_counts(texts: DataFrame, sizes: range, bits: np.ndarray, held: int = HELD_PHRASES) -> DataFrame:
+    """``lang, phrase, count``: what each task counted of the phrases in the filter.
+
+    A task adds up all of its texts, so a phrase has one row per task, or more where ``held`` distinct phrases are exceeded.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words, row = part["words"].flatten(), pc.list_parent_indices(part["words"])
-                for size, at, _ in phrases_at(part["hashes"].flatten().to_numpy(), sizes, shared.value, range(1, sizes[-1] + 1)):
-                    phrase = pc.binary_join_element_wise(*[words.take(pa.array(at + k)) for k in range(size)], " ")
-                    found = pa.table({"lang": part["lang"].take(row.take(pa.array(at))), "phrase": phrase})
-                    found = found.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
-                    yield from found.select(["lang", "phrase", "count_all"]).to_batches()
-
-    return (texts.mapInArrow(count, "lang string, phrase string, count_all long").groupBy("lang", "phrase")
-            .agg(F.sum("count_all").alias("a")).where(F.col("a") >= threshold))
+        counted: list[pa.Table] = []
+        for part in (part for batch in batches for part in slices(batch)):
+            words, row = part["words"].flatten(), pc.list_parent_indices(part["words"])
+            for size, at, _ in phrases_at(part["hashes"].flatten().to_numpy(), sizes, shared.value, range(1, sizes[-1] + 1)):
+                phrase = pc.binary_join_element_wise(*[words.take(pa.array(at + k)) for k in range(size)], " ")
+                found = pa.table({"lang": part["lang"].take(row.take(pa.array(at))), "phrase": phrase})
+                found = found.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
+                counted.append(found.select(["lang", "phrase", "count_all"]).rename_columns(["lang", "phrase", "count"]))
+            total = pa.concat_tables(counted).group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+            counted = [total.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"])]
+            if total.num_rows > held:
+                yield from counted.pop().to_batches()
+        for rest in counted:
+            yield from rest.to_batches()
+
+    return texts.mapInArrow(count, "lang string, phrase string, count long")
+
+
+def count_phrases(texts: DataFrame, sizes: range, bits: np.ndarray, threshold: int) -> DataFrame:
+    """``lang, phrase, a``: exact counts, from ``threshold`` on, of the phrases in the filter."""
+    return (task_counts(texts, sizes, bits).groupBy("lang", "phrase")
+            .agg(F.sum("count").alias("a")).where(F.col("a") >= threshold))
 
 
 def association(a: str, n: str, l: str, r: str) -> Column:

@@ -97,6 +97,21 @@ def test_collocations_of_odd_texts(spark, monkeypatch, capacity):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_a_task_passes_on_each_phrase_once(spark):
+    """However many batches its texts come in; with little room it passes on more rows, which add up to the same."""
+    docs = spark.createDataFrame([("en", "a b c", [1, 2, 3, 0])] * 100, "lang string, text string, hashes array<long>").coalesce(1)
+    texts = docs.select("lang", F.split(F.concat("text", F.lit(" \n")), " ").alias("words"), "hashes")
+    everything = np.full(1 << collocations.FILTER_BITS - 6, -1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        once, often = (collocations.task_counts(texts, range(2, 4), everything, **room).collect() for room in ({}, {"held": 2}))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, once)) == [("en", "a b", 100), ("en", "a b c", 100), ("en", "b c", 100)]
+    assert len(often) == 30 and {r["count"] for r in often} == {10}
+
+
 def test_scores_pass_64_bits(spark):
     """A product of counts far beyond 64 bits is divided exactly."""
     a, n, l, r = 3 * 10**9 + 1, 7 * 10**12 + 3, 4 * 10**9 + 7, 3 * 10**9 + 1
