@@ -107,8 +107,9 @@ def merge_into_log(store: Store, incoming: DataFrame, keep_days: int | None = No
     incoming = incoming.select(*LOG_COLUMNS, "arrival")
     ids = incoming.select("event_id").distinct()
     near = store.log.partitions_of(ids, version)
-    known = (store.log.read_version(version, near).select(*LOG_COLUMNS, "arrival")
-             .join(bounded_broadcast(ids), "event_id", "left_semi"))
+    # Staged, as the merge needs it twice: the log is searched once.
+    known = store.stage(store.log.read_version(version, near).select(*LOG_COLUMNS, "arrival")
+                        .join(bounded_broadcast(ids), "event_id", "left_semi"), "known")
     counts = F.struct("num_sources", "num_articles")
     merged = store.stage(merge_events(known.unionByName(incoming), keep_arrival=True)
                          .join(known.select("event_id", counts.alias("old")), "event_id", "left"), "merged")

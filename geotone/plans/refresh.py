@@ -76,11 +76,11 @@ def refresh_layer(store: Store, layer: DataFrame, log: DataFrame) -> Outcome:
     target = store.table("map_layer")
     if log.isEmpty():
         return Outcome("map_layer", 0, 0, target.write(layer.select(*LAYER_COLUMNS)))
-    trailing = metrics.trailing_tone(log.select("country_code", "added_at", "tone"))
+    # One row per logged country, which also tells the touched rows: the log is added up once.
+    trailing = store.stage(metrics.trailing_tone(log.select("country_code", "added_at", "tone")), "trailing_tone")
     new_layer = store.stage(refreshed_layer(layer, trailing), "map_layer")
     written = target.write(new_layer.select(*LAYER_COLUMNS))
-    codes = log.select("country_code").distinct()
-    touched = layer.join(F.broadcast(codes), layer["iso"] == codes["country_code"], "left_semi")
+    touched = layer.join(F.broadcast(trailing), layer["iso"] == trailing["country_code"], "left_semi")
     offered_rows = new_layer.join(touched.select("objectid"), "objectid", "left_semi")
     committed = publish.committed_rows(offered_rows.select(*LAYER_COLUMNS), written)
     return Outcome("map_layer", touched.count(), committed, written)
