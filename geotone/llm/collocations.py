@@ -149,6 +149,7 @@ def task_counts(texts: DataFrame, sizes: range, bits: np.ndarray, held: int = HE
     """``lang, phrase, count``: what each task counted of the phrases in the filter.
 
     A task adds up all of its texts, so a phrase has one row per task, or more where ``held`` distinct phrases are exceeded.
+    There is one task per core: were there more in a larger corpus, the rows would grow with both the phrases and the tasks.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
@@ -168,7 +169,8 @@ def task_counts(texts: DataFrame, sizes: range, bits: np.ndarray, held: int = HE
         for rest in counted:
             yield from rest.to_batches()
 
-    return texts.mapInArrow(count, "lang string, phrase string, count long")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores).mapInArrow(count, "lang string, phrase string, count long")
 
 
 def count_phrases(texts: DataFrame, sizes: range, bits: np.ndarray, threshold: int) -> DataFrame:

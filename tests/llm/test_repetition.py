@@ -112,6 +112,14 @@ def test_a_task_passes_on_each_phrase_once(spark):
     assert len(often) == 30 and {r["count"] for r in often} == {10}
 
 
+def test_phrase_counts_do_not_grow_with_the_splits_of_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 400, 1, 4 * cores).select(F.lit("en").alias("lang"), F.split(F.lit("a b \n"), " ").alias("words"),
+                                                    F.array(*[F.lit(k).cast("long") for k in (1, 2, 0)]).alias("hashes"))
+    found = collocations.task_counts(docs, range(2, 3), np.full(1 << collocations.FILTER_BITS - 6, -1)).collect()
+    assert len(found) <= cores and sum(r["count"] for r in found) == 400
+
+
 def test_scores_pass_64_bits(spark):
     """A product of counts far beyond 64 bits is divided exactly."""
     a, n, l, r = 3 * 10**9 + 1, 7 * 10**12 + 3, 4 * 10**9 + 7, 3 * 10**9 + 1
