@@ -70,6 +70,25 @@ def test_chances_of_next_words_sum_to_one(spark):
     assert np.allclose(totals, plainly) and np.allclose(totals, 1, atol=0.1)
 
 
+def test_every_preceding_word_counts(spark):
+    """Only "the" names a context; what follows the rarer words is still learned, and next words' chances sum to one."""
+    training = docs_of(spark, ["the red wine the"] * 20 + ["the pale snow the"] * 20)
+    words = ["the", "red", "pale", "wine", "snow", "never"]
+    score = lambda texts: [10 ** r.score for r in pitman_yor.score_texts(
+        docs_of(spark, texts), training, contexts=1, table_words=2).orderBy("doc_id").collect()]
+    after_red, after_wine, crossed = score(["the red wine", "the red snow", "the pale wine"])
+    assert after_red > 3 * after_wine and after_red > 3 * crossed
+    # Ending after n words or going on: the chances of all texts of up to two words stay below one and fill most of it.
+    texts = ["", *words, *(f"{a} {b}" for a, b in product(words, repeat=2))]
+    assert sum(score(texts)) < 1
+    hashes, word, context, _ = pitman_yor.number_tokens(["the red wine"], {b"the": 0})
+    before = pitman_yor.words_before(hashes, word, context, {b"the": 0})
+    assert (before != 0).tolist() == [False, False, True, True]
+    above = np.array([0.5, 0.3, 0.2] * 2)
+    chances = pitman_yor.seat_after(np.full(6, 7), np.array([1, 2, 3] * 2), above, np.array([True, True, False, True, False, False]))
+    assert math.isclose(chances[:3].sum(), 1)
+
+
 def test_common_words_are_counted_in_every_document(spark):
     text = F.when(F.col("id") % 400 == 0, F.repeat(F.concat(F.lit("w"), F.col("id"), F.lit(" ")), 50)).otherwise("x")
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text"))
